@@ -191,3 +191,184 @@ SELECT order_id, customer_id, order_status,
        strftime(loaded_ts, '%Y-%m-%d %H:%M:%S.%f') AS loaded_ts
 FROM base
 """
+
+# Exact K-Means as recursive SQL: farthest-first seeds, Lloyd rounds to a fixed
+# point (at most 40), clusters numbered by ascending centroid spend, then count.
+# Spend enters distances as cents / 100.0 and centroids as exact sums divided
+# once, the same arithmetic as the Spark fit.  ``{k}`` is the cluster count.
+KMEANS_CTES_TEMPLATE = """
+, points AS (
+  SELECT customer_unique_id AS person, total_transaction_customer AS n,
+         CAST(total_payment_customer * 100 AS HUGEINT) AS cents,
+         total_payment_customer AS s,
+         CAST(total_transaction_customer AS DOUBLE) AS x,
+         CAST(CAST(total_payment_customer * 100 AS HUGEINT) AS DOUBLE) / 100.0 AS y
+  FROM features
+),
+seeds AS MATERIALIZED (
+  WITH RECURSIVE pick(m, cx, cy) AS (
+    SELECT 1, [x], [y] FROM (SELECT x, y FROM points ORDER BY s, n LIMIT 1)
+    UNION ALL
+    SELECT m + 1, list_append(cx, f.x), list_append(cy, f.y)
+    FROM pick, LATERAL (
+      SELECT x, y, d FROM (
+        SELECT x, y, s, n,
+               list_min([(x - cx[i]) * (x - cx[i]) + (y - cy[i]) * (y - cy[i])
+                         FOR i IN range(1, len(cx) + 1)]) AS d
+        FROM points)
+      ORDER BY d DESC, s, n LIMIT 1) f
+    WHERE m < {k} AND f.d > 0
+  )
+  SELECT cx, cy FROM pick ORDER BY m DESC LIMIT 1
+),
+lloyd AS MATERIALIZED (
+  WITH RECURSIVE it(r, cx, cy, moved) AS (
+    SELECT 0, cx, cy, true FROM seeds
+    UNION ALL
+    SELECT r + 1, u.ncx, u.ncy, (u.ncx <> it.cx OR u.ncy <> it.cy)
+    FROM it, LATERAL (
+      SELECT list(CASE WHEN g.w IS NULL THEN it.cx[c.i] ELSE g.sxx / g.w END ORDER BY c.i) AS ncx,
+             list(CASE WHEN g.w IS NULL THEN it.cy[c.i] ELSE g.sxy / g.w END ORDER BY c.i) AS ncy
+      FROM (SELECT unnest(range(1, len(it.cx) + 1)) AS i) c
+      LEFT JOIN (
+        SELECT a, CAST(SUM(n * n) AS DOUBLE) AS sxx,
+               CAST(SUM(n * cents) AS DOUBLE) / 100.0 AS sxy,
+               CAST(SUM(n) AS DOUBLE) AS w
+        FROM (SELECT n, cents, list_position(ds, list_min(ds)) AS a
+              FROM (SELECT n, cents,
+                           [(x - it.cx[i]) * (x - it.cx[i]) + (y - it.cy[i]) * (y - it.cy[i])
+                            FOR i IN range(1, len(it.cx) + 1)] AS ds
+                    FROM points))
+        GROUP BY a) g ON g.a = c.i
+    ) u
+    WHERE it.moved AND it.r < 40
+  )
+  SELECT cx, cy FROM it ORDER BY r DESC LIMIT 1
+),
+assigned AS (
+  SELECT p.person, p.n, p.s, list_position(d.ds, list_min(d.ds)) AS a, list_min(d.ds) AS dmin
+  FROM points p, lloyd l,
+       LATERAL (SELECT [(p.x - l.cx[i]) * (p.x - l.cx[i]) + (p.y - l.cy[i]) * (p.y - l.cy[i])
+                        FOR i IN range(1, len(l.cx) + 1)] AS ds) d
+),
+ranked AS (
+  SELECT c.i, l.cx[c.i] AS cx, l.cy[c.i] AS cy,
+         CAST(ROW_NUMBER() OVER (ORDER BY l.cy[c.i], l.cx[c.i], c.i) - 1 AS INTEGER) AS cluster
+  FROM lloyd l, (SELECT unnest(range(1, (SELECT len(cx) FROM lloyd) + 1)) AS i) c
+),
+labelled AS (
+  SELECT a.person, a.n, a.s, a.dmin, r.cluster, r.cx, r.cy,
+         'Tier ' || CAST({k} - r.cluster AS VARCHAR) AS name
+  FROM assigned a JOIN ranked r ON a.a = r.i
+)
+"""
+
+
+def kmeans_ctes(k: int) -> str:
+    return KMEANS_CTES_TEMPLATE.replace("{k}", str(int(k)))
+
+
+KMEANS_FIT_EXACT_TEMPLATE = BASE_CTES + KMEANS_CTES_TEMPLATE + """
+SELECT cluster, name, cx AS centroid_count, cy AS centroid_spend,
+       COUNT(*) AS persons, CAST(SUM(n) AS BIGINT) AS weight, SUM(n * dmin) AS inertia
+FROM labelled GROUP BY cluster, name, cx, cy
+"""
+
+KMEANS_FIT_EXACT = KMEANS_FIT_EXACT_TEMPLATE.replace("{k}", "3")
+
+ELBOW_CURVE = "\nUNION ALL\n".join(
+    f"SELECT CAST({k} AS INTEGER) AS k, SUM(inertia) AS inertia FROM ("
+    + KMEANS_FIT_EXACT_TEMPLATE.replace("{k}", str(k)) + ")"
+    for k in range(1, 6))
+
+SEGMENTED = BASE_CTES + kmeans_ctes(3)
+
+KMEANS_ASSIGN = SEGMENTED + """
+SELECT b.order_id, b.payment_seq, b.customer_unique_id, l.cluster, l.name
+FROM base b LEFT JOIN labelled l ON b.customer_unique_id = l.person
+"""
+
+REVENUE_BY_TIER = SEGMENTED + """
+SELECT l.cluster, l.name, CAST(SUM(b.payment_value) AS DOUBLE) AS value
+FROM base b LEFT JOIN labelled l ON b.customer_unique_id = l.person
+GROUP BY l.cluster, l.name
+"""
+
+TIER_IMPACT = SEGMENTED + """
+, per_tier AS (
+  SELECT l.cluster, l.name, COUNT(DISTINCT b.customer_unique_id) AS customers, SUM(b.payment_value) AS v
+  FROM base b LEFT JOIN labelled l ON b.customer_unique_id = l.person
+  GROUP BY l.cluster, l.name
+)
+SELECT cluster, name, customers,
+       CAST(customers AS DOUBLE) / CAST((SELECT COUNT(*) FROM features) AS DOUBLE) AS customer_share,
+       CAST(v AS DOUBLE) AS value,
+       CAST(v AS DOUBLE) / CAST((SELECT SUM(payment_value) FROM base) AS DOUBLE) AS revenue_share
+FROM per_tier
+"""
+
+TIER_LOYALTY_SHARE = SEGMENTED + """
+, per_status AS (
+  SELECT cluster, name, CASE WHEN n = 1 THEN 'One-time' ELSE 'Recurring' END AS status,
+         COUNT(*) AS customers
+  FROM labelled GROUP BY ALL
+)
+SELECT cluster, name, status, customers,
+       CAST(customers AS DOUBLE) / CAST(SUM(customers) OVER (PARTITION BY cluster) AS DOUBLE) AS share
+FROM per_status
+"""
+
+TIER_PROFILE = SEGMENTED + """
+SELECT cluster, name, COUNT(*) AS persons, CAST(SUM(n) AS BIGINT) AS base_rows,
+       CAST(SUM(s) AS DOUBLE) AS revenue, MIN(n) AS min_count, MAX(n) AS max_count,
+       MIN(s) AS min_spend, MAX(s) AS max_spend
+FROM labelled GROUP BY cluster, name
+"""
+
+CLUSTER_SAMPLE = SEGMENTED + """
+SELECT l.n AS total_transaction_customer, CAST(l.s AS DOUBLE) AS total_payment_customer, l.cluster
+FROM (SELECT * FROM base WHERE customer_unique_id IS NOT NULL
+      ORDER BY order_id, payment_seq LIMIT 5000) b
+JOIN labelled l ON b.customer_unique_id = l.person
+"""
+
+LOCALIZE_LABELS = SEGMENTED + """
+SELECT 'tier' AS kind, l.name AS label, replace(l.name, 'Tier', 'Tingkat') AS localized,
+       CAST(SUM(b.payment_value) AS DOUBLE) AS value
+FROM base b LEFT JOIN labelled l ON b.customer_unique_id = l.person
+GROUP BY l.cluster, l.name
+UNION ALL
+SELECT 'status', status, CASE WHEN status = 'One-time' THEN 'Sekali Beli' ELSE 'Berulang' END,
+       CAST(COUNT(*) AS DOUBLE)
+FROM (SELECT CASE WHEN total_transaction_customer = 1 THEN 'One-time' ELSE 'Recurring' END AS status
+      FROM features)
+GROUP BY status
+"""
+
+INSIGHT_FIGURES = SEGMENTED + """
+, loyal AS (
+  SELECT name, status, c, SUM(c) OVER (PARTITION BY name) AS t
+  FROM (SELECT name, CASE WHEN n = 1 THEN 'One-time' ELSE 'Recurring' END AS status, COUNT(*) AS c
+        FROM labelled GROUP BY 1, 2)
+),
+regions AS (
+  SELECT g.macro_region,
+         CAST(SUM(b.payment_value) AS DOUBLE) / (SELECT CAST(SUM(payment_value) AS DOUBLE) FROM base) AS share
+  FROM base b LEFT JOIN state_groups g ON b.customer_state = g.customer_state
+  GROUP BY g.macro_region
+),
+top AS (SELECT macro_region, share FROM regions WHERE macro_region IS NOT NULL
+        ORDER BY share DESC, macro_region LIMIT 1),
+tier1 AS (
+  SELECT CAST(COUNT(*) AS DOUBLE) / CAST((SELECT COUNT(*) FROM features) AS DOUBLE) AS cs,
+         CAST(SUM(s) AS DOUBLE) / CAST((SELECT SUM(payment_value) FROM base) AS DOUBLE) AS rs
+  FROM labelled WHERE name = 'Tier 1' HAVING COUNT(*) > 0
+)
+SELECT (SELECT CASE WHEN COUNT(*) = 0 THEN NULL
+                    ELSE COALESCE(MAX(CASE WHEN status = 'One-time' THEN CAST(c AS DOUBLE) / CAST(t AS DOUBLE) END), 0.0) END
+        FROM loyal WHERE name = 'Tier 3') AS tier3_one_time_share,
+       (SELECT macro_region FROM top) AS top_macro_region,
+       (SELECT share FROM top) AS top_macro_region_share,
+       (SELECT cs FROM tier1) AS tier1_customer_share,
+       (SELECT rs FROM tier1) AS tier1_revenue_share
+"""
