@@ -8,7 +8,7 @@ per-person table (one row per person) rather than the base rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.labels import (
@@ -51,22 +51,29 @@ def kpi_totals(base: DataFrame) -> DataFrame:
     )
 
 
-def approx_totals(base: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates of distinct persons and distinct orders.
+def approx_distinct(column: str, lg_config_k: int) -> Column:
+    """HyperLogLog estimate of distinct non-null values (Apache DataSketches).
 
-    Each task keeps a fixed-size sketch per estimate, so memory and shuffle
-    do not grow with the data; ``rsd`` is the relative standard deviation.
+    Each task builds one fixed-size sketch (2^lg_config_k registers), and
+    sketches merge in the final aggregate, so memory and shuffle stay the
+    same however many rows there are.  The relative standard error is
+    about 1.04 / sqrt(2^lg_config_k): 0.4% at 16, 0.8% at 14.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k))
+
+
+def approx_totals(base: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct persons and distinct orders, within about 0.4%."""
     return base.agg(
-        F.approx_count_distinct(PERSON, rsd).alias("total_customers"),
-        F.approx_count_distinct("order_id", rsd).alias("total_orders"),
+        approx_distinct(PERSON, lg_config_k).alias("total_customers"),
+        approx_distinct("order_id", lg_config_k).alias("total_orders"),
     )
 
 
-def approx_customers_by_state(base: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customers_by_state(base: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct persons per state, states as stored, null as one row."""
     return base.groupBy("customer_state").agg(
-        F.approx_count_distinct(PERSON, rsd).alias("customers"))
+        approx_distinct(PERSON, lg_config_k).alias("customers"))
 
 
 # --- states -----------------------------------------------------------------

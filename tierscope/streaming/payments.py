@@ -37,6 +37,18 @@ def order_accounts(extracts: Extracts) -> DataFrame:
     return join_customers(orders.distinct(), extracts.shoppers.distinct())
 
 
+def snapshot_order_accounts(spark: SparkSession, extracts: Extracts, folder: str) -> DataFrame:
+    """Write the static side once to ``folder`` and read it back.
+
+    Every micro-batch joins against this table instead of re-running the
+    order and account deduplication; the written table also cuts the
+    lineage, so a lost executor re-reads files rather than recomputing it.
+    Take a new snapshot when the order or account extracts change.
+    """
+    order_accounts(extracts).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """Complete payment rows, each distinct row once across the whole stream."""
     complete = payments.where(F.col("payment_value").isNotNull() & F.col("order_id").isNotNull())
