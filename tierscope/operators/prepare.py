@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.schemas import (
+    EXTRACT_KEYS,
     JOINED_COLUMNS,
     PAYMENTS,
     PAYMENT_COLUMNS,
@@ -101,18 +102,36 @@ def drop_incomplete(df: DataFrame, required: tuple[str, ...] = REQUIRED_FOR_BASE
     return df.where(complete(df, required))
 
 
-def base_rows(purchases: DataFrame, shoppers: DataFrame, payments: DataFrame) -> DataFrame:
+def base_rows(purchases: DataFrame, shoppers: DataFrame, payments: DataFrame,
+              columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """The base rows: deduplicated, complete joined rows.
 
     Equal to ``drop_incomplete(dedupe(joined_rows(...)))``.  The filters are
     applied to each extract first (they reach the Parquet scans), the
     payment join is inner because a complete row has a payment, and the
     orders keep a left join to accounts so orders of unknown accounts stay.
+
+    With ``columns``, only those base columns are produced.  Each extract is
+    then cut to its key plus the columns asked for before repeats are
+    removed (see ``EXTRACT_KEYS``), so the scans read and the shuffles move
+    only what the result needs.
     """
     orders = purchases.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
     paid = payments.where(F.col("payment_value").isNotNull() & F.col("order_id").isNotNull())
-    with_accounts = join_customers(orders.distinct(), shoppers.distinct())
-    return with_accounts.join(paid.distinct(), on="order_id", how="inner").select(*JOINED_COLUMNS)
+    accounts = shoppers
+    if columns is not None:
+        need = set(columns)
+        orders = orders.select(*[c for c in PURCHASE_COLUMNS
+                                 if c in need or c in ("order_id", "customer_id")])
+        accounts = accounts.select(*[c for c in ["customer_id", *SHOPPER_COLUMNS]
+                                     if c in need or c == "customer_id"])
+        paid = paid.select(*[c for c in ["order_id", *PAYMENT_COLUMNS]
+                             if c in need or c in EXTRACT_KEYS["payments"]])
+    with_accounts = orders.distinct().join(accounts.distinct(), on="customer_id", how="left")
+    joined = with_accounts.join(paid.distinct(), on="order_id", how="inner")
+    present = set(joined.columns)
+    wanted = JOINED_COLUMNS if columns is None else [c for c in JOINED_COLUMNS if c in set(columns)]
+    return joined.select(*[c for c in wanted if c in present])
 
 
 def counted_rows(df: DataFrame, name: str = "copies") -> DataFrame:

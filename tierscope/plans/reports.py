@@ -32,9 +32,14 @@ def extracts(spark: SparkSession, source_dir: str) -> Extracts:
     return load_extracts(spark, source_dir)
 
 
-def base(spark: SparkSession, source_dir: str) -> DataFrame:
+def base(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Base rows; with ``columns``, only those columns (read and shuffled alone)."""
     ex = extracts(spark, source_dir)
-    return prepare.base_rows(ex.purchases, ex.shoppers, ex.payments)
+    return prepare.base_rows(ex.purchases, ex.shoppers, ex.payments, list(columns) or None)
+
+
+# Columns the per-person reports need from the base rows.
+PERSON_COLUMNS = (PERSON, "payment_value")
 
 
 def fitted_segments(persons: DataFrame, method: str = "exact", k: int = 3, seed: int = 42) -> Segments | None:
@@ -48,12 +53,12 @@ def fitted_segments(persons: DataFrame, method: str = "exact", k: int = 3, seed:
 
 
 def labelled_persons(spark: SparkSession, source_dir: str, method: str = "exact") -> DataFrame:
-    persons = features.person_totals(base(spark, source_dir))
+    persons = features.person_totals(base(spark, source_dir, *PERSON_COLUMNS))
     return metrics.label_persons(persons, fitted_segments(persons, method))
 
 
 def segment_frame(spark: SparkSession, source_dir: str, method: str) -> DataFrame:
-    persons = features.person_totals(base(spark, source_dir))
+    persons = features.person_totals(base(spark, source_dir, *PERSON_COLUMNS))
     segments = fitted_segments(persons, method)
     if segments is None:
         return spark.createDataFrame([], kmeans.SEGMENT_SCHEMA)
@@ -104,25 +109,25 @@ def stringify_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- person features --------------------------------------------------------------
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.customer_features(base(spark, source_dir))
+    return features.customer_features(base(spark, source_dir, *PERSON_COLUMNS))
 
 
 def customer_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.customer_order_count(base(spark, source_dir))
+    return features.customer_order_count(base(spark, source_dir, PERSON, "order_id"))
 
 
 def customer_txn_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = features.with_transaction_count(base(spark, source_dir))
+    rows = features.with_transaction_count(base(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS))
     return rows.select("order_id", "payment_seq", PERSON, "total_transaction_customer")
 
 
 def customer_payment_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = features.with_payment_total(base(spark, source_dir))
+    rows = features.with_payment_total(base(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS))
     return rows.select("order_id", "payment_seq", PERSON, "total_payment_customer")
 
 
 def feature_projection(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.feature_projection(base(spark, source_dir))
+    return features.feature_projection(base(spark, source_dir, *PERSON_COLUMNS))
 
 
 def person_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,64 +138,67 @@ def person_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- totals and states --------------------------------------------------------------
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.total_revenue(base(spark, source_dir))
+    return metrics.total_revenue(base(spark, source_dir, "payment_value"))
 
 
 def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.total_customers(base(spark, source_dir))
+    return metrics.total_customers(base(spark, source_dir, PERSON))
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.total_orders(base(spark, source_dir))
+    return metrics.total_orders(base(spark, source_dir, "order_id"))
 
 
 def approx_total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.approx_totals(base(spark, source_dir)).select("total_customers")
+    return metrics.approx_totals(base(spark, source_dir, PERSON, "order_id")).select("total_customers")
 
 
 def approx_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.approx_totals(base(spark, source_dir)).select("total_orders")
+    return metrics.approx_totals(base(spark, source_dir, PERSON, "order_id")).select("total_orders")
 
 
 def approx_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.approx_customers_by_state(base(spark, source_dir))
+    return metrics.approx_customers_by_state(base(spark, source_dir, PERSON, "customer_state"))
+
+
+STATE_COLUMNS = ("customer_state", "payment_value")
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.revenue_by_state(base(spark, source_dir))
+    return metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS))
 
 
 def top_states(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.top_states(metrics.revenue_by_state(base(spark, source_dir)))
+    return metrics.top_states(metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS)))
 
 
 def json_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return to_json_records(metrics.revenue_by_state(base(spark, source_dir)))
+    return to_json_records(metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS)))
 
 
 def region_sales_density(spark: SparkSession, source_dir: str) -> DataFrame:
     shapes = read_table(spark, source_dir, "state_shapes")
-    return insights.region_sales_density(shapes, metrics.revenue_by_state(base(spark, source_dir)))
+    return insights.region_sales_density(shapes, metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS)))
 
 
 def unmapped_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     shapes = read_table(spark, source_dir, "state_shapes")
-    return insights.unmapped_state_revenue(base(spark, source_dir), shapes)
+    return insights.unmapped_state_revenue(base(spark, source_dir, *STATE_COLUMNS), shapes)
 
 
 def macro_region_share(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = read_table(spark, source_dir, "state_groups")
-    return insights.macro_region_share(base(spark, source_dir), groups)
+    return insights.macro_region_share(base(spark, source_dir, *STATE_COLUMNS), groups)
 
 
 # --- loyalty ----------------------------------------------------------------------
 
 def loyalty_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.loyalty_split(features.customer_features(base(spark, source_dir)))
+    return metrics.loyalty_split(features.customer_features(base(spark, source_dir, *PERSON_COLUMNS)))
 
 
 def loyalty_split_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = features.customer_order_count(base(spark, source_dir))
+    orders = features.customer_order_count(base(spark, source_dir, PERSON, "order_id"))
     return metrics.loyalty_split(orders, "total_orders_customer")
 
 
@@ -209,7 +217,7 @@ def kmeans_fit_sampled(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = base(spark, source_dir)
+    rows = base(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS)
     persons = features.person_totals(rows)
     segments = fitted_segments(persons)
     labelled = metrics.label_persons(persons.where(F.col(PERSON).isNotNull()), segments)
@@ -219,7 +227,7 @@ def kmeans_assign(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def elbow_rows(spark: SparkSession, source_dir: str) -> list[tuple[int, float]]:
-    persons = features.person_totals(base(spark, source_dir)).where(F.col(PERSON).isNotNull())
+    persons = features.person_totals(base(spark, source_dir, *PERSON_COLUMNS)).where(F.col(PERSON).isNotNull())
     points = kmeans.person_points(persons).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return kmeans.elbow_rows(points, range(1, 6))
@@ -248,7 +256,7 @@ def tier_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = base(spark, source_dir)
+    rows = base(spark, source_dir, "order_id", *PERSON_COLUMNS)
     persons = features.person_totals(rows)
     labelled = metrics.label_persons(persons, fitted_segments(persons))
     return metrics.kpi_summary(metrics.kpi_totals(rows), metrics.revenue_by_tier(labelled),
@@ -256,13 +264,13 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def localize_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    persons = features.person_totals(base(spark, source_dir))
+    persons = features.person_totals(base(spark, source_dir, *PERSON_COLUMNS))
     labelled = metrics.label_persons(persons, fitted_segments(persons))
     return metrics.localize_labels(metrics.revenue_by_tier(labelled), metrics.loyalty_split(persons))
 
 
 def insight_figures(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = base(spark, source_dir)
+    rows = base(spark, source_dir, "customer_state", *PERSON_COLUMNS)
     persons = features.person_totals(rows)
     labelled = metrics.label_persons(persons, fitted_segments(persons))
     groups = read_table(spark, source_dir, "state_groups")
@@ -272,7 +280,7 @@ def insight_figures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _sample(spark: SparkSession, source_dir: str, random: bool) -> DataFrame:
-    rows = base(spark, source_dir)
+    rows = base(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS)
     persons = features.person_totals(rows)
     segments = fitted_segments(persons)
     picked = metrics.random_rows(rows) if random else metrics.first_rows(rows)
@@ -304,7 +312,8 @@ def unpaid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unknown_customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.unknown_customer_orders(base(spark, source_dir))
+    return audit.unknown_customer_orders(
+        base(spark, source_dir, "order_id", "customer_id", *PERSON_COLUMNS))
 
 
 # --- the batch job and the API answers ---------------------------------------------

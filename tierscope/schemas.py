@@ -55,6 +55,15 @@ PURCHASE_COLUMNS = [f.name for f in PURCHASES.fields]
 SHOPPER_COLUMNS = [f.name for f in SHOPPERS.fields if f.name != "customer_id"]
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields if f.name != "order_id"]
 
+# Keys of the extracts: rows that agree on these columns are copies of one
+# another, so removing repeats on any projection that keeps the key gives
+# the same rows as removing them on all columns, then projecting.
+EXTRACT_KEYS = {
+    "shoppers": ("customer_id",),
+    "purchases": ("order_id",),
+    "payments": ("order_id", "payment_seq"),
+}
+
 # Column order of the joined rows: orders, then account details, then payments.
 JOINED_COLUMNS = PURCHASE_COLUMNS + SHOPPER_COLUMNS + PAYMENT_COLUMNS
 FEATURE_COLUMNS = ["total_transaction_customer", "total_payment_customer"]
