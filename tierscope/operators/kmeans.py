@@ -136,14 +136,46 @@ def nearest(centroids: Iterable[Centroid], x: Column | None = None, y: Column |
 # ---------------------------------------------------------------------------
 # Lloyd rounds over several runs at once
 
-def _round(points: DataFrame, runs: dict[int, tuple[Centroid, ...]]) -> dict[tuple[int, int], object]:
-    """Assign points to each run's centroids and sum per (run, cluster)."""
+def _labelled_by_literals(points: DataFrame, runs: dict[int, tuple[Centroid, ...]]) -> DataFrame:
+    """(run, c, d) per point and run, with the centroids written into the expression."""
     per_run = []
     for run, cents in runs.items():
         best = nearest(cents)
         per_run.append(F.struct(F.lit(run).alias("run"), best.getField("i").alias("c"),
                                 best.getField("d").alias("d")))
-    labelled = points.select("n", "s", F.inline(F.array(*per_run)))
+    return points.select("n", "s", F.inline(F.array(*per_run)))
+
+
+def _labelled_by_table(points: DataFrame, runs: dict[int, tuple[Centroid, ...]]) -> DataFrame:
+    """(run, c, d) per point and run, with the centroids joined from a broadcast table.
+
+    With many runs a literal expression grows to runs x k distance terms and
+    is compiled afresh every round.  Here the centroids are data: one row
+    per run (at most ``runs`` rows, so the broadcast is bounded), joined on
+    the run id, and the generated code is the same in every round.
+    """
+    spark = points.sparkSession
+    k = max(len(c) for c in runs.values())
+    table = spark.createDataFrame(
+        [(r, [float(c[0]) for c in cs], [float(c[1]) for c in cs]) for r, cs in runs.items()],
+        "run INT, cx ARRAY<DOUBLE>, cy ARRAY<DOUBLE>")
+    run_ids = F.array(*[F.lit(r) for r in runs])
+    exploded = points.select("n", "s", "x", "y", F.explode(run_ids).alias("run"))
+    joined = exploded.join(F.broadcast(table), on="run", how="inner")
+    x, y = F.col("x"), F.col("y")
+    parts = []
+    for i in range(k):
+        dx = x - F.element_at("cx", i + 1)
+        dy = y - F.element_at("cy", i + 1)
+        d = F.when(F.size("cx") > i, dx * dx + dy * dy).otherwise(F.lit(float("inf")))
+        parts.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
+    best = parts[0] if len(parts) == 1 else F.least(*parts)
+    return joined.select("run", "n", "s", best.getField("i").alias("c"), best.getField("d").alias("d"))
+
+
+def _round(points: DataFrame, runs: dict[int, tuple[Centroid, ...]]) -> dict[tuple[int, int], object]:
+    """Assign points to each run's centroids and sum per (run, cluster)."""
+    labelled = _labelled_by_literals(points, runs) if len(runs) == 1 else _labelled_by_table(points, runs)
     n = F.col("n")
     sums = labelled.groupBy("run", "c").agg(
         F.sum(n.cast("decimal(20,0)") * n.cast("decimal(20,0)")).alias("snn"),

@@ -18,7 +18,7 @@ from tierscope.operators import audit, features, insights, kmeans, metrics, prep
 from tierscope.operators.kmeans import Segments
 from tierscope.plans import endpoints
 from tierscope.plans.build import build_analytics_base as run_build_job
-from tierscope.session import work_folder
+from tierscope.session import checkpoint_dir, work_folder
 from tierscope.sources.extracts import Extracts, load_extracts, read_table, validate_sources
 from tierscope.sources.records import to_json_records
 from tierscope.sources.store import open_table
@@ -52,14 +52,32 @@ def fitted_segments(persons: DataFrame, method: str = "exact", k: int = 3, seed:
         points.unpersist()
 
 
+def person_table(rows: DataFrame) -> DataFrame:
+    """Per-person totals (plus the unknown-person row), written once to the checkpoint folder.
+
+    Tier reports read this table several times (to fit, to label, to count
+    loyalty); the checkpoint runs the joins behind it once and cuts the
+    lineage, so a lost executor re-reads files instead of re-joining.
+    """
+    checkpoint_dir(rows.sparkSession)
+    return features.person_totals(rows).checkpoint(eager=True)
+
+
+def segmented(spark: SparkSession, source_dir: str, *columns: str,
+              method: str = "exact") -> tuple[DataFrame, DataFrame, Segments | None]:
+    """Base rows (with ``columns``), the checkpointed person table and its segments."""
+    rows = base(spark, source_dir, *(columns or PERSON_COLUMNS))
+    persons = person_table(rows)
+    return rows, persons, fitted_segments(persons, method)
+
+
 def labelled_persons(spark: SparkSession, source_dir: str, method: str = "exact") -> DataFrame:
-    persons = features.person_totals(base(spark, source_dir, *PERSON_COLUMNS))
-    return metrics.label_persons(persons, fitted_segments(persons, method))
+    _, persons, segments = segmented(spark, source_dir, method=method)
+    return metrics.label_persons(persons, segments)
 
 
 def segment_frame(spark: SparkSession, source_dir: str, method: str) -> DataFrame:
-    persons = features.person_totals(base(spark, source_dir, *PERSON_COLUMNS))
-    segments = fitted_segments(persons, method)
+    _, _, segments = segmented(spark, source_dir, method=method)
     if segments is None:
         return spark.createDataFrame([], kmeans.SEGMENT_SCHEMA)
     return segments.to_frame(spark)
@@ -217,9 +235,7 @@ def kmeans_fit_sampled(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = base(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS)
-    persons = features.person_totals(rows)
-    segments = fitted_segments(persons)
+    rows, persons, segments = segmented(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS)
     labelled = metrics.label_persons(persons.where(F.col(PERSON).isNotNull()), segments)
     joined = rows.select("order_id", "payment_seq", PERSON).join(
         labelled.select(PERSON, "cluster", "name"), on=PERSON, how="left")
@@ -227,7 +243,7 @@ def kmeans_assign(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def elbow_rows(spark: SparkSession, source_dir: str) -> list[tuple[int, float]]:
-    persons = features.person_totals(base(spark, source_dir, *PERSON_COLUMNS)).where(F.col(PERSON).isNotNull())
+    persons = person_table(base(spark, source_dir, *PERSON_COLUMNS)).where(F.col(PERSON).isNotNull())
     points = kmeans.person_points(persons).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return kmeans.elbow_rows(points, range(1, 6))
@@ -256,23 +272,21 @@ def tier_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = base(spark, source_dir, "order_id", *PERSON_COLUMNS)
-    persons = features.person_totals(rows)
-    labelled = metrics.label_persons(persons, fitted_segments(persons))
+    rows, persons, segments = segmented(spark, source_dir, "order_id", *PERSON_COLUMNS)
+    labelled = metrics.label_persons(persons, segments)
     return metrics.kpi_summary(metrics.kpi_totals(rows), metrics.revenue_by_tier(labelled),
                                metrics.loyalty_split(persons))
 
 
 def localize_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    persons = features.person_totals(base(spark, source_dir, *PERSON_COLUMNS))
-    labelled = metrics.label_persons(persons, fitted_segments(persons))
+    _, persons, segments = segmented(spark, source_dir)
+    labelled = metrics.label_persons(persons, segments)
     return metrics.localize_labels(metrics.revenue_by_tier(labelled), metrics.loyalty_split(persons))
 
 
 def insight_figures(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = base(spark, source_dir, "customer_state", *PERSON_COLUMNS)
-    persons = features.person_totals(rows)
-    labelled = metrics.label_persons(persons, fitted_segments(persons))
+    rows, persons, segments = segmented(spark, source_dir, "customer_state", *PERSON_COLUMNS)
+    labelled = metrics.label_persons(persons, segments)
     groups = read_table(spark, source_dir, "state_groups")
     return insights.insight_figures(insights.tier_loyalty_share(labelled),
                                     insights.macro_region_share(rows, groups),
@@ -280,9 +294,7 @@ def insight_figures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _sample(spark: SparkSession, source_dir: str, random: bool) -> DataFrame:
-    rows = base(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS)
-    persons = features.person_totals(rows)
-    segments = fitted_segments(persons)
+    rows, persons, segments = segmented(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS)
     picked = metrics.random_rows(rows) if random else metrics.first_rows(rows)
     return metrics.sample_points(picked, persons.where(F.col(PERSON).isNotNull()), segments)
 
