@@ -155,3 +155,13 @@ def test_localized_labels(spark, hand_dir):
     assert rows[("tier", None)] is None
     assert rows[("status", "One-time")] == "Sekali Beli"
     assert rows[("status", "Recurring")] == "Berulang"
+
+
+def test_custom_tier_names(spark, hand_dir):
+    from tierscope.operators import features, metrics
+
+    rows = reports.base(spark, hand_dir, *reports.PERSON_COLUMNS)
+    persons = features.person_totals(rows)
+    labelled = metrics.label_persons(persons, reports.fitted_segments(persons), names={0: "Bronze", 2: "Gold"})
+    got = {(r.cluster, r.name): r.value for r in metrics.revenue_by_tier(labelled).collect()}
+    assert got == {(0, "Bronze"): 180.0, (1, None): 1000.0, (2, "Gold"): 5000.0, (None, None): 12.0}

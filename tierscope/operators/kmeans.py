@@ -43,6 +43,8 @@ Centroid = tuple[float, float]
 
 EXACT_MAX_ROUNDS = 40
 FREE_MAX_ROUNDS = 300
+# k-means++ starts of the sampled fit, besides the farthest-first start.
+SAMPLED_STARTS = 3
 
 SEGMENT_SCHEMA = ("cluster INT, name STRING, centroid_count DOUBLE, centroid_spend DOUBLE, "
                   "persons BIGINT, weight BIGINT, inertia DOUBLE")
@@ -386,7 +388,7 @@ def fit_segments(points: DataFrame, k: int = 3, method: str = "exact", seed: int
     if method == "mllib":
         return fit_mllib(points, k, n_init=n_init, seed=seed)
     if method == "sampled":
-        return fit_sampled(points, k, seed=seed, n_init=n_init)
+        return fit_sampled(points, k, seed=seed, n_init=SAMPLED_STARTS)
     raise ValueError(f"unknown K-Means method: {method}")
 
 

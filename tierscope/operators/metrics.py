@@ -94,13 +94,22 @@ def top_states(state_revenue: DataFrame, n: int = 5) -> DataFrame:
 
 # --- persons, tiers and loyalty -----------------------------------------------
 
-def label_persons(persons: DataFrame, segments: Segments | None) -> DataFrame:
-    """Per-person rows with ``cluster`` and ``name``; unknown persons get nulls."""
+def label_persons(persons: DataFrame, segments: Segments | None,
+                  names: dict[int, str] | None = None) -> DataFrame:
+    """Per-person rows with ``cluster`` and ``name``; unknown persons get nulls.
+
+    Names default to ``Tier 1`` for the highest-spend cluster down to
+    ``Tier k``; ``names`` maps cluster ids to other names (an unmapped id
+    gets a null name).
+    """
     if segments is None:
         cluster = F.lit(None).cast("int")
     else:
         cluster = F.when(F.col(PERSON).isNotNull(), segments.cluster_of())
     labelled = persons.withColumn("cluster", cluster)
+    if names is not None:
+        lookup = F.create_map(*[x for c, n in sorted(names.items()) for x in (F.lit(c), F.lit(n))])
+        return labelled.withColumn("name", F.try_element_at(lookup, F.col("cluster")))
     k = segments.k if segments is not None else 3
     return labelled.withColumn("name", tier_name("cluster", k))
 
