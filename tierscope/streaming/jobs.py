@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,33 @@ def _writer(df: DataFrame, checkpoint: str, mode: str, name: str | None):
     return w.queryName(name) if name else w
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` shuffle partitions for a query started inside the block.
+
+    A streaming query copies the session settings when it starts, and a
+    stateful query keeps its partition count in its checkpoint for good, so
+    the count is chosen once, at the first start, to suit the state size.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def _start(writer, df: DataFrame, trigger: dict | None, partitions: int | None,
+           path: str | None = None) -> StreamingQuery:
+    with _state_partitions(df.sparkSession, partitions):
+        w = writer.trigger(**(trigger or DEFAULT_TRIGGER))
+        return w.start(path) if path else w.start()
+
+
 def _snapshot_sink(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, table_path)
@@ -50,10 +78,11 @@ def _snapshot_sink(table_path: str):
 # --- fact rows ---------------------------------------------------------------------
 
 def start_fact_append(base_stream: DataFrame, table_path: str, checkpoint: str,
-                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, name: str | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Append every new base row to the Parquet table at ``table_path``, exactly once."""
     w = _writer(base_stream, checkpoint, "append", name).format("parquet")
-    return w.trigger(**(trigger or DEFAULT_TRIGGER)).start(table_path)
+    return _start(w, base_stream, trigger, state_partitions, table_path)
 
 
 def read_fact_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -64,11 +93,12 @@ def read_fact_table(spark: SparkSession, table_path: str) -> DataFrame:
 # --- revenue per state ----------------------------------------------------------------
 
 def start_revenue_by_state(base_stream: DataFrame, table_path: str, checkpoint: str,
-                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, name: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Running exact revenue per state; a snapshot is stored after every batch."""
     running = base_stream.groupBy("customer_state").agg(F.sum("payment_value").alias("value"))
     w = _writer(running, checkpoint, "complete", name).foreachBatch(_snapshot_sink(table_path))
-    return w.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    return _start(w, base_stream, trigger, state_partitions)
 
 
 def read_revenue_by_state(spark: SparkSession, table_path: str) -> DataFrame:
@@ -78,7 +108,8 @@ def read_revenue_by_state(spark: SparkSession, table_path: str) -> DataFrame:
 # --- headline totals ----------------------------------------------------------------
 
 def start_kpi_totals(base_stream: DataFrame, table_path: str, checkpoint: str,
-                     trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, name: str | None = None,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Running revenue, distinct persons and distinct orders.
 
     Distinct counts are kept as deduplication state on the order id and on
@@ -95,7 +126,7 @@ def start_kpi_totals(base_stream: DataFrame, table_path: str, checkpoint: str,
     running = revenue.unionByName(orders).unionByName(persons).groupBy("metric").agg(
         F.sum("amount").alias("amount"), F.sum("n").alias("n"))
     w = _writer(running, checkpoint, "complete", name).foreachBatch(_snapshot_sink(table_path))
-    return w.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    return _start(w, base_stream, trigger, state_partitions)
 
 
 def read_kpi_totals(spark: SparkSession, table_path: str) -> DataFrame:
@@ -114,8 +145,8 @@ def read_kpi_totals(spark: SparkSession, table_path: str) -> DataFrame:
 # --- person features ------------------------------------------------------------------
 
 def start_customer_features_upsert(base_stream: DataFrame, table_path: str, checkpoint: str,
-                                   trigger: dict | None = None,
-                                   name: str | None = None) -> StreamingQuery:
+                                   trigger: dict | None = None, name: str | None = None,
+                                   state_partitions: int | None = None) -> StreamingQuery:
     """Keep one row per person current by upserting the persons each batch touches."""
     running = base_stream.where(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(
         F.count(F.lit(1)).alias("total_transaction_customer"),
@@ -126,7 +157,7 @@ def start_customer_features_upsert(base_stream: DataFrame, table_path: str, chec
         batch.write.mode("errorifexists").parquet(folder)
 
     w = _writer(running, checkpoint, "update", name).foreachBatch(upsert)
-    return w.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    return _start(w, base_stream, trigger, state_partitions)
 
 
 def read_customer_features(spark: SparkSession, table_path: str) -> DataFrame:
@@ -170,13 +201,14 @@ def loyalty_transitions_fn(one_time: str = ONE_TIME, recurring: str = RECURRING)
 
 
 def start_loyalty_split(base_stream: DataFrame, table_path: str, checkpoint: str,
-                        trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, name: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Running One-time / Recurring counts; a person moves when their count passes 1."""
     changes = base_stream.where(F.col(PERSON).isNotNull()).select(PERSON).groupBy(PERSON).applyInPandasWithState(
         loyalty_transitions_fn(), "status STRING, delta LONG", "n LONG", "append", GroupStateTimeout.NoTimeout)
     running = changes.groupBy("status").agg(F.sum("delta").alias("count"))
     w = _writer(running, checkpoint, "complete", name).foreachBatch(_snapshot_sink(table_path))
-    return w.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    return _start(w, base_stream, trigger, state_partitions)
 
 
 def read_loyalty_split(spark: SparkSession, table_path: str) -> DataFrame:
