@@ -35,7 +35,7 @@ def test_csv_shoppers_dialect(spark, scratch):
     )
     folder = os.path.join(scratch, "shoppers")
     write_text(folder, "part.csv", text)
-    rows = {r.customer_id: r for r in read_csv_extract(spark, folder, "shoppers").collect()}
+    rows = {r.customer_id: r for r in read_csv_extract(spark, folder, "shoppers", multiline=True).collect()}
     assert rows["c1"].customer_city == "São Paulo"
     assert rows["c2"].customer_city == "  padded  " and rows["c2"].customer_state == ""
     assert rows["c3"].customer_zip_code_prefix is None and rows["c3"].customer_city == 'He said "hi"'

@@ -107,7 +107,7 @@ def _csv_value(column: Column, data_type: T.DataType) -> Column:
     return text.cast(data_type)
 
 
-def read_csv_extract(spark: SparkSession, path: str, source: str) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, source: str, multiline: bool = False) -> DataFrame:
     """Read one headed CSV extract with its declared schema.
 
     Fields are split by Spark's CSV reader with ``"`` as quote and escape.  An
@@ -115,6 +115,9 @@ def read_csv_extract(spark: SparkSession, path: str, source: str) -> DataFrame:
     the bare tokens NA, NULL and NaN are null.  Text keeps its spaces and
     Unicode form byte for byte.  Columns are matched by header name; a missing
     declared column raises :class:`SchemaError`.
+
+    Large files are split across tasks.  Set ``multiline`` when quoted fields
+    may hold line breaks; each file is then read whole by one task.
     """
     declared = schemas.EXTRACTS[source]
     header = file_columns(spark, path, "csv")
@@ -125,7 +128,7 @@ def read_csv_extract(spark: SparkSession, path: str, source: str) -> DataFrame:
     raw = (
         spark.read.schema(text_schema)
         .options(header=True, quote='"', escape='"', nullValue="\u0000",
-                 multiLine=True, mode="FAILFAST", enforceSchema=False)
+                 multiLine=multiline, mode="FAILFAST", enforceSchema=False)
         .csv(path)
     )
     return raw.select(*[_csv_value(F.col(f.name), f.dataType).alias(f.name) for f in declared.fields])
