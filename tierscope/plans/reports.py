@@ -18,7 +18,7 @@ from tierscope.operators import audit, features, insights, kmeans, metrics, prep
 from tierscope.operators.kmeans import Segments
 from tierscope.plans import endpoints
 from tierscope.plans.build import build_analytics_base as run_build_job
-from tierscope.session import checkpoint_dir, work_folder
+from tierscope.session import checkpointed, work_folder
 from tierscope.sources.extracts import Extracts, load_extracts, read_table, validate_sources
 from tierscope.sources.records import to_json_records
 from tierscope.sources.store import open_table
@@ -59,8 +59,7 @@ def person_table(rows: DataFrame) -> DataFrame:
     loyalty); the checkpoint runs the joins behind it once and cuts the
     lineage, so a lost executor re-reads files instead of re-joining.
     """
-    checkpoint_dir(rows.sparkSession)
-    return features.person_totals(rows).checkpoint(eager=True)
+    return checkpointed(features.person_totals(rows))
 
 
 def segmented(spark: SparkSession, source_dir: str, *columns: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime settings the jobs are designed for.  Adaptive execution re-plans
 # joins from runtime sizes, splits skewed join partitions (one account or one
@@ -63,6 +63,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Cuts the lineage (a lost executor re-reads files instead of recomputing
+    joins) and keeps the partition layout adaptive execution chose, which a
+    cached plan would not.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/tierscope/{name}-{uuid.uuid4().hex[:12]}"
