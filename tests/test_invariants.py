@@ -74,3 +74,13 @@ def test_top_states_break_ties_by_state(spark, scratch):
         spark.createDataFrame(rows, schemas.EXTRACTS[name]).write.parquet(f"{scratch}/{name}.parquet")
     top = [(r["rank"], r.customer_state) for r in reports.top_states(spark, scratch).orderBy("rank").collect()]
     assert top == [(1, "AA"), (2, "BB"), (3, "CC"), (4, "DD"), (5, "EE")]
+
+
+def test_expand_copies_splits_large_groups(spark):
+    from tierscope.operators.prepare import expand_copies
+
+    df = spark.createDataFrame([("a", 10), ("b", 1), ("c", 0), ("d", 7)], "k STRING, copies BIGINT")
+    out = expand_copies(df, chunk=3)
+    counts = {r.k: r.n for r in out.groupBy("k").count().withColumnRenamed("count", "n").collect()}
+    assert counts == {"a": 10, "b": 1, "d": 7}
+    assert out.columns == ["k"]
