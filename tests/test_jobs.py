@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import shutil
 
 from pyspark.sql import functions as F
@@ -129,3 +130,30 @@ def test_stream_loyalty_split(spark, hand_dir, scratch):
     got = run_in_two_starts(spark, hand_dir, scratch, jobs.start_loyalty_split, jobs.read_loyalty_split)
     ok, why = same_rows(got, reports.loyalty_split(spark, hand_dir).collect())
     assert ok, why
+
+
+def test_bucketed_snapshot_is_not_shuffled(spark, hand_dir, scratch):
+    source = os.path.join(scratch, "landing")
+    os.makedirs(source)
+    land(spark, hand_dir, scratch, 1)
+    move_file(f"{scratch}/staging-0", os.path.join(source, "000.parquet"))
+    ex = load_extracts(spark, hand_dir)
+    orders = payment_stream.snapshot_order_accounts(spark, ex, os.path.join(scratch, "orders"), buckets=4,
+                                                    table=f"order_accounts_{os.path.basename(scratch)[-6:]}")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stream = payment_stream.read_payment_stream(spark, source)
+        query = jobs.start_revenue_by_state(payment_stream.stream_base_rows(stream, orders),
+                                            os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"),
+                                            trigger={"availableNow": True}, state_partitions=4)
+        query.awaitTermination()
+        plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Bucketed: true" in plan
+    # Only the micro-batch is shuffled on order_id; the snapshot keeps its buckets.
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, \d+\)", plan)) == 1
+    ok, why = same_rows(jobs.read_revenue_by_state(spark, os.path.join(scratch, "out")).collect(),
+                        reports.revenue_by_state(spark, hand_dir).collect())
+    assert ok, why

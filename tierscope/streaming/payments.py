@@ -37,16 +37,30 @@ def order_accounts(extracts: Extracts) -> DataFrame:
     return join_customers(orders.distinct(), extracts.shoppers.distinct())
 
 
-def snapshot_order_accounts(spark: SparkSession, extracts: Extracts, folder: str) -> DataFrame:
+def snapshot_order_accounts(spark: SparkSession, extracts: Extracts, folder: str,
+                            buckets: int | None = None, table: str | None = None) -> DataFrame:
     """Write the static side once to ``folder`` and read it back.
 
     Every micro-batch joins against this table instead of re-running the
     order and account deduplication; the written table also cuts the
     lineage, so a lost executor re-reads files rather than recomputing it.
     Take a new snapshot when the order or account extracts change.
+
+    Small micro-batches are broadcast to the snapshot by Spark's own size
+    check, so the snapshot is never shuffled.  For large micro-batches pass
+    ``buckets`` (at least the query's shuffle partitions) and a ``table``
+    name: the snapshot is then stored bucketed by ``order_id`` in the session
+    catalog, and each batch shuffles only its own rows to meet it.
     """
-    order_accounts(extracts).write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    rows = order_accounts(extracts)
+    if buckets is None:
+        rows.write.mode("errorifexists").parquet(folder)
+        return spark.read.parquet(folder)
+    if not table:
+        raise ValueError("a bucketed snapshot needs a table name")
+    (rows.write.mode("errorifexists").bucketBy(int(buckets), "order_id").sortBy("order_id")
+     .option("path", folder).saveAsTable(table))
+    return spark.table(table)
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
