@@ -29,6 +29,7 @@ PERSON = "customer_unique_id"
 # --- shared inputs -------------------------------------------------------------
 
 def extracts(spark: SparkSession, source_dir: str) -> Extracts:
+    """The three extracts of ``source_dir``, checked and read with declared schemas."""
     return load_extracts(spark, source_dir)
 
 
@@ -85,69 +86,83 @@ def segment_frame(spark: SparkSession, source_dir: str, method: str) -> DataFram
 # --- joins and cleaning ---------------------------------------------------------
 
 def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order row with its account details (left join; unknown or null accounts keep nulls, repeats multiply)."""
     ex = extracts(spark, source_dir)
     return prepare.join_customers(ex.purchases, ex.shoppers)
 
 
 def join_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows fanned out to one row per payment, unpaid orders kept with null payment columns, repeats kept."""
     ex = extracts(spark, source_dir)
     return prepare.joined_rows(ex.purchases, ex.shoppers, ex.payments)
 
 
 def dedupe_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The joined rows with exact repeats removed (nulls compare equal)."""
     ex = extracts(spark, source_dir)
     return prepare.distinct_joined_rows(ex.purchases, ex.shoppers, ex.payments)
 
 
 def drop_incomplete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The base rows: distinct joined rows with account id, order id and amount all present."""
     return base(spark, source_dir)
 
 
 def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every joined row cleaning removes, with reason ``duplicate`` or ``incomplete``."""
     ex = extracts(spark, source_dir)
     counted = prepare.counted_joined_rows(ex.purchases, ex.shoppers, ex.payments)
     return prepare.cleaning_rejects(counted)
 
 
 def build_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts after the joins, after deduplication, after cleaning; unknown-person rows; persons."""
     ex = extracts(spark, source_dir)
     return prepare.stage_counts(prepare.counted_joined_rows(ex.purchases, ex.shoppers, ex.payments))
 
 
 def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per required source column: expected type, type found, and whether it is usable."""
     paths = {s: f"{source_dir.rstrip('/')}/{s}.parquet" for s in ("shoppers", "purchases", "payments")}
     return validate_sources(spark, paths)
 
 
 def stringify_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The base rows with every timestamp as ``YYYY-MM-DD HH:MM:SS.ffffff`` text, nulls kept."""
     return stringify(base(spark, source_dir))
 
 
 # --- person features --------------------------------------------------------------
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per person: base rows (payments) and exact total spend."""
     return features.customer_features(base(spark, source_dir, *PERSON_COLUMNS))
 
 
 def customer_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per person: distinct orders paid, so split payments count once."""
     return features.customer_order_count(base(spark, source_dir, PERSON, "order_id"))
 
 
 def customer_txn_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each base row with its person's transaction count (null for unknown persons)."""
     rows = features.with_transaction_count(base(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS))
     return rows.select("order_id", "payment_seq", PERSON, "total_transaction_customer")
 
 
 def customer_payment_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each base row with its person's exact total spend (null for unknown persons)."""
     rows = features.with_payment_total(base(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS))
     return rows.select("order_id", "payment_seq", PERSON, "total_payment_customer")
 
 
 def feature_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two clustering features, as doubles, once per base row of a known person."""
     return features.feature_projection(base(spark, source_dir, *PERSON_COLUMNS))
 
 
 def person_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person in the account extract: accounts, accounts that ordered, and distinct orders."""
     ex = extracts(spark, source_dir)
     return features.person_accounts(ex.shoppers, ex.purchases)
 
@@ -155,26 +170,32 @@ def person_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- totals and states --------------------------------------------------------------
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact sum of all base payment values, as a double (0 when empty)."""
     return metrics.total_revenue(base(spark, source_dir, "payment_value"))
 
 
 def total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct known persons among the base rows."""
     return metrics.total_customers(base(spark, source_dir, PERSON))
 
 
 def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders among the base rows."""
     return metrics.total_orders(base(spark, source_dir, "order_id"))
 
 
 def approx_total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct persons (about 0.4% error)."""
     return metrics.approx_totals(base(spark, source_dir, PERSON, "order_id")).select("total_customers")
 
 
 def approx_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct paid orders (about 0.4% error)."""
     return metrics.approx_totals(base(spark, source_dir, PERSON, "order_id")).select("total_orders")
 
 
 def approx_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct persons per state, states as stored."""
     return metrics.approx_customers_by_state(base(spark, source_dir, PERSON, "customer_state"))
 
 
@@ -182,28 +203,34 @@ STATE_COLUMNS = ("customer_state", "payment_value")
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact revenue per state as stored (case and spaces kept); null state is one row."""
     return metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS))
 
 
 def top_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five states with the most revenue, ranked; ties by state, null last."""
     return metrics.top_states(metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS)))
 
 
 def json_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per state as JSON objects, null state written as JSON null."""
     return to_json_records(metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS)))
 
 
 def region_sales_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each map region with its state's revenue and shading in 0..1 (null without sales)."""
     shapes = read_table(spark, source_dir, "state_shapes")
     return insights.region_sales_density(shapes, metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS)))
 
 
 def unmapped_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and revenue of states that match no map region, which the map cannot show."""
     shapes = read_table(spark, source_dir, "state_shapes")
     return insights.unmapped_state_revenue(base(spark, source_dir, *STATE_COLUMNS), shapes)
 
 
 def macro_region_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and revenue share per macro region of states; unmatched states form a null group."""
     groups = read_table(spark, source_dir, "state_groups")
     return insights.macro_region_share(base(spark, source_dir, *STATE_COLUMNS), groups)
 
@@ -211,10 +238,12 @@ def macro_region_share(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- loyalty ----------------------------------------------------------------------
 
 def loyalty_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons who paid once (one base row) against those with more."""
     return metrics.loyalty_split(features.customer_features(base(spark, source_dir, *PERSON_COLUMNS)))
 
 
 def loyalty_split_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons with one distinct order against those with more."""
     orders = features.customer_order_count(base(spark, source_dir, PERSON, "order_id"))
     return metrics.loyalty_split(orders, "total_orders_customer")
 
@@ -222,18 +251,22 @@ def loyalty_split_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- segments ----------------------------------------------------------------------
 
 def kmeans_fit_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exact segments: farthest-first seeds, Lloyd rounds to a fixed point, numbered by spend."""
     return segment_frame(spark, source_dir, "exact")
 
 
 def kmeans_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best of ten k-means++ starts (plus the farthest-first start) on the weighted person points."""
     return segment_frame(spark, source_dir, "multistart")
 
 
 def kmeans_fit_sampled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segments fitted on a sample of persons (all below 100,000), measured on all persons."""
     return segment_frame(spark, source_dir, "sampled")
 
 
 def kmeans_assign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each base row with its person's exact segment and tier name (null for unknown persons)."""
     rows, persons, segments = segmented(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS)
     labelled = metrics.label_persons(persons.where(F.col(PERSON).isNotNull()), segments)
     joined = rows.select("order_id", "payment_seq", PERSON).join(
@@ -242,6 +275,7 @@ def kmeans_assign(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def elbow_rows(spark: SparkSession, source_dir: str) -> list[tuple[int, float]]:
+    """(k, inertia) of the exact segments for k = 1..5."""
     persons = person_table(base(spark, source_dir, *PERSON_COLUMNS)).where(F.col(PERSON).isNotNull())
     points = kmeans.person_points(persons).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -251,26 +285,32 @@ def elbow_rows(spark: SparkSession, source_dir: str) -> list[tuple[int, float]]:
 
 
 def elbow_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inertia of the exact segments for k = 1..5, the data behind the elbow chart."""
     return spark.createDataFrame(elbow_rows(spark, source_dir), "k INT, inertia DOUBLE")
 
 
 def revenue_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per exact segment, plus one row for unknown persons."""
     return metrics.revenue_by_tier(labelled_persons(spark, source_dir))
 
 
 def tier_loyalty_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per segment and loyalty status: persons and their share of the segment."""
     return insights.tier_loyalty_share(labelled_persons(spark, source_dir))
 
 
 def tier_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per segment: persons, share of persons, revenue, share of revenue."""
     return insights.tier_impact(labelled_persons(spark, source_dir))
 
 
 def tier_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per segment: persons, base rows, revenue and the range of members' features."""
     return insights.tier_profile(labelled_persons(spark, source_dir))
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: the three totals plus the tier revenue and loyalty lists."""
     rows, persons, segments = segmented(spark, source_dir, "order_id", *PERSON_COLUMNS)
     labelled = metrics.label_persons(persons, segments)
     return metrics.kpi_summary(metrics.kpi_totals(rows), metrics.revenue_by_tier(labelled),
@@ -278,12 +318,14 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def localize_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tier and loyalty labels with their Indonesian dashboard text."""
     _, persons, segments = segmented(spark, source_dir)
     labelled = metrics.label_persons(persons, segments)
     return metrics.localize_labels(metrics.revenue_by_tier(labelled), metrics.loyalty_split(persons))
 
 
 def insight_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tier 3 one-time share, the leading macro region and its share, Tier 1 shares."""
     rows, persons, segments = segmented(spark, source_dir, "customer_state", *PERSON_COLUMNS)
     labelled = metrics.label_persons(persons, segments)
     groups = read_table(spark, source_dir, "state_groups")
@@ -299,30 +341,36 @@ def _sample(spark: SparkSession, source_dir: str, random: bool) -> DataFrame:
 
 
 def cluster_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features and segment of the first 5,000 base rows of known persons by order and payment."""
     return _sample(spark, source_dir, random=False)
 
 
 def cluster_sample_random(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features and segment of 5,000 base rows of known persons drawn uniformly at random."""
     return _sample(spark, source_dir, random=True)
 
 
 def cluster_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scatter sample split into one list of [count, spend] points per segment."""
     return metrics.cluster_series(_sample(spark, source_dir, random=False))
 
 
 # --- audits -------------------------------------------------------------------------
 
 def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct payment rows whose order is in no order row, with how often each occurs."""
     ex = extracts(spark, source_dir)
     return audit.orphan_payments(ex.payments, ex.purchases)
 
 
 def unpaid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with no payment carrying an amount, once each."""
     ex = extracts(spark, source_dir)
     return audit.unpaid_orders(ex.purchases, ex.payments)
 
 
 def unknown_customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid orders of accounts missing from the account extract, with payments and revenue."""
     return audit.unknown_customer_orders(
         base(spark, source_dir, "order_id", "customer_id", *PERSON_COLUMNS))
 
@@ -342,17 +390,21 @@ def _built_with_exact_segments(spark: SparkSession, source_dir: str) -> str:
 
 
 def kpi_endpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The KPI record as one JSON document, read from a freshly stored fact table."""
     return endpoints.kpi_document(spark, _built_with_exact_segments(spark, source_dir))
 
 
 def clusters_endpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scatter sample as JSON records, read from a freshly stored fact table."""
     return endpoints.scatter_records(spark, _built_with_exact_segments(spark, source_dir))
 
 
 def geospatial_endpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per state as JSON records, read from a freshly stored fact table."""
     return endpoints.geospatial_records(spark, _built_with_exact_segments(spark, source_dir))
 
 
 def elbow_endpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The elbow curve as one JSON document with parallel k and inertia lists."""
     return endpoints.elbow_document(spark, elbow_rows(spark, source_dir))
 
