@@ -72,11 +72,13 @@ def segmented(spark: SparkSession, source_dir: str, *columns: str,
 
 
 def labelled_persons(spark: SparkSession, source_dir: str, method: str = "exact") -> DataFrame:
+    """The person table with each person's segment and tier name."""
     _, persons, segments = segmented(spark, source_dir, method=method)
     return metrics.label_persons(persons, segments)
 
 
 def segment_frame(spark: SparkSession, source_dir: str, method: str) -> DataFrame:
+    """One row per fitted segment: centroid, persons, weight and inertia."""
     _, _, segments = segmented(spark, source_dir, method=method)
     if segments is None:
         return spark.createDataFrame([], kmeans.SEGMENT_SCHEMA)
@@ -335,6 +337,7 @@ def insight_figures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _sample(spark: SparkSession, source_dir: str, random: bool) -> DataFrame:
+    """Features and segment of 5,000 base rows: the first ones, or a uniform draw."""
     rows, persons, segments = segmented(spark, source_dir, "order_id", "payment_seq", *PERSON_COLUMNS)
     picked = metrics.random_rows(rows) if random else metrics.first_rows(rows)
     return metrics.sample_points(picked, persons.where(F.col(PERSON).isNotNull()), segments)
@@ -385,6 +388,7 @@ def build_analytics_base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _built_with_exact_segments(spark: SparkSession, source_dir: str) -> str:
+    """Build into a new work folder with the exact segments; return the fact table path."""
     out = work_folder(spark, "build")
     return run_build_job(spark, extracts(spark, source_dir), out, method="exact").fact_path
 
