@@ -121,6 +121,7 @@ def person_points(features: DataFrame) -> DataFrame:
 
 
 def squared_distance(c: Centroid, x: Column, y: Column) -> Column:
+    """``(x - cx)^2 + (y - cy)^2`` in doubles, the distance every fit uses."""
     dx = x - F.lit(float(c[0]))
     dy = y - F.lit(float(c[1]))
     return dx * dx + dy * dy

@@ -26,6 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def new_version_path(path: str) -> str:
+    """A new version folder under ``path``, named to sort after earlier ones."""
     stamp = f"{time.time_ns():020d}"
     return f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 

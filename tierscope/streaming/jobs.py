@@ -102,6 +102,7 @@ def start_revenue_by_state(base_stream: DataFrame, table_path: str, checkpoint:
 
 
 def read_revenue_by_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest revenue-per-state snapshot."""
     return open_table(spark, table_path).select("customer_state", F.col("value").cast("double").alias("value"))
 
 
@@ -212,5 +213,6 @@ def start_loyalty_split(base_stream: DataFrame, table_path: str, checkpoint: str
 
 
 def read_loyalty_split(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest loyalty split; statuses no person holds any more are left out."""
     return open_table(spark, table_path).where(F.col("count") > 0).select(
         "status", F.col("count").cast("long").alias("count"))
