@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB on the given tables.
+"""Every report with expected-result SQL matches DuckDB on the given tables.
 
 The SQL (tierscope.plans.report_sql) follows the definitions literally,
 while the Spark plans remove repeats before joining, aggregate per person
@@ -38,7 +38,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", PLAIN + SEGMENTED)
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_expected_sql(spark, tables, name):
     folder, con = tables
     actual = getattr(reports, name)(spark, folder).collect()
     expected = con.execute(getattr(report_sql, name.upper())).fetchall()

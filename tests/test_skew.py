@@ -2,7 +2,7 @@
 
 Broadcasts are switched off and the skew thresholds lowered, so the joins run
 as shuffled joins and adaptive execution must split the hot partitions; the
-results must still equal the reference SQL.
+results must still equal the expected-result SQL.
 """
 
 from __future__ import annotations

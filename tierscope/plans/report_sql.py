@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, written for DuckDB over the raw tables.
+"""Expected-result SQL for the reports, written for DuckDB over the raw tables.
 
 Each constant states, in plain SQL over views named ``shoppers``,
 ``purchases``, ``payments``, ``state_groups`` and ``state_shapes``, what the
