@@ -46,6 +46,7 @@ def test_csv_shoppers_dialect(spark, scratch):
 
 
 def test_csv_payments_exact_decimals_and_timestamps(spark, scratch):
+    # Made-up payments: a tiny amount, a very large one and a missing one.
     text = (
         "order_id,payment_seq,payment_type,payment_installments,payment_value,loaded_ts\n"
         '"o1",1,"credit_card",2,0.10,2021-01-02 10:33:47.008347\n'
@@ -82,6 +83,7 @@ def test_validate_sources_reports_types(spark, scratch):
 
 
 def test_geojson_regions_keep_geometry_text(spark, scratch):
+    # A made-up map of two regions, one Polygon and one MultiPolygon.
     doc = {"type": "FeatureCollection", "features": [
         {"type": "Feature", "id": 7, "properties": {"sigla": "VR", "name": "Vêra"},
          "geometry": {"type": "Polygon", "coordinates": [[[-50.446246, -11.638717], [-50.1, -11.2],

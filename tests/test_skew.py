@@ -29,6 +29,7 @@ SKEW_CONF = {
 
 @pytest.fixture(scope="module")
 def skewed_dir(spark, tmp_path_factory):
+    # Made-up tables generated from row numbers.
     folder = str(tmp_path_factory.mktemp("skewed"))
     ts = F.lit("2022-03-01 10:00:00").cast("timestamp_ntz")
     accounts = spark.range(2000).select(
