@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tierscope.plans import build, reports
@@ -41,11 +42,14 @@ def report_names() -> list[str]:
 
 
 def session() -> SparkSession:
-    """The session spark-submit set up, or a local one when run directly."""
+    """The cluster session spark-submit asked for, or a local one when run directly."""
     active = SparkSession.getActiveSession()
     if active is not None:
         return configure(active)
-    return local_session()
+    master = SparkConf().get("spark.master", "local[*]")
+    if master.startswith("local"):
+        return local_session()
+    return configure(SparkSession.builder.getOrCreate())
 
 
 def main(argv: list[str] | None = None) -> int:
