@@ -51,13 +51,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local one if unset."""
+    """The session's shared checkpoint folder.
+
+    Taken from the session (``spark.checkpoint.dir`` or an earlier
+    ``setCheckpointDir``).  Only a local-mode session without one gets a
+    fresh temporary folder; on a cluster a machine-local folder would not be
+    shared, so the job stops and asks for the setting.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="tierscope-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
