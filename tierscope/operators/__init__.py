@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: building the base rows, person features,
+K-Means segments, dashboard metrics, regional insights and audits."""
