@@ -141,6 +141,11 @@ def nearest(centroids: Iterable[Centroid], x: Column | None = None, y: Column |
 
 def _labelled_by_literals(points: DataFrame, runs: dict[int, tuple[Centroid, ...]]) -> DataFrame:
     """(run, c, d) per point and run, with the centroids written into the expression."""
+    if len(runs) == 1:
+        (run, cents), = runs.items()
+        best = nearest(cents)
+        return points.select("n", "s", F.lit(run).alias("run"), best.getField("i").alias("c"),
+                             best.getField("d").alias("d"))
     per_run = []
     for run, cents in runs.items():
         best = nearest(cents)
