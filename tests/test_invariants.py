@@ -43,7 +43,8 @@ def test_layout_does_not_change_exact_results(spark, folder):
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         after = sorted(tuple(r) for r in reports.kmeans_fit_exact(spark, folder).collect())
-        states_after = sorted((r.customer_state or "", r.value) for r in reports.revenue_by_state(spark, folder).collect())
+        states_after = sorted((r.customer_state or "", r.value)
+                              for r in reports.revenue_by_state(spark, folder).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert [r[:6] for r in after] == [r[:6] for r in before]

@@ -365,7 +365,8 @@ tier1 AS (
   FROM labelled WHERE name = 'Tier 1' HAVING COUNT(*) > 0
 )
 SELECT (SELECT CASE WHEN COUNT(*) = 0 THEN NULL
-                    ELSE COALESCE(MAX(CASE WHEN status = 'One-time' THEN CAST(c AS DOUBLE) / CAST(t AS DOUBLE) END), 0.0) END
+                    ELSE COALESCE(MAX(CASE WHEN status = 'One-time'
+                                           THEN CAST(c AS DOUBLE) / CAST(t AS DOUBLE) END), 0.0) END
         FROM loyal WHERE name = 'Tier 3') AS tier3_one_time_share,
        (SELECT macro_region FROM top) AS top_macro_region,
        (SELECT share FROM top) AS top_macro_region_share,
