@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 SAMPLES = 32
 SAMPLE_BITS = 24
+# Sizes of the two tables of gamma quantiles that words draw from.
+RATE_BITS = 8
+ARRIVAL_BITS = 10
 LOWEST_ID = -(2**63)
+# Ranges are named in the query plan, so their number is bounded; rows are not.
+MOST_RANGES = 10_000
 
 
 def gamma_quantile(p: float) -> float:
@@ -73,10 +78,10 @@ def _first_arrival(sample: int, rates: Column, arrivals: Column) -> Column:
     def bits(start: int, n: int) -> Column:
         return F.shiftrightunsigned(draw, start).bitwiseAND(F.lit((1 << n) - 1)).cast("int")
 
-    rate = rates[bits(0, 12)]
+    rate = rates[bits(0, RATE_BITS)]
     shift = (F.shiftrightunsigned(draw, 26) + 0.5) * 2.0**-38
     level = F.floor(F.col("log_weight") / rate + shift)
-    log_time = arrivals[bits(12, 14)] - rate * (level - shift + 1)
+    log_time = arrivals[bits(RATE_BITS, ARRIVAL_BITS)] - rate * (level - shift + 1)
     tag = (draw + level).bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
     return F.min(F.shiftleft((log_time * 2.0**20).cast("long"), SAMPLE_BITS).bitwiseOR(tag))
 
@@ -87,7 +92,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples:
     ``keys`` must tell rows apart; rows equal in all of them would be taken
     for one text.  Null texts count as empty, and all empty texts are alike.
     """
-    rates, arrivals = _quantile_table(12, lambda x: x), _quantile_table(14, math.log)
+    rates, arrivals = _quantile_table(RATE_BITS, lambda x: x), _quantile_table(ARRIVAL_BITS, math.log)
     columns = [f"sample_{i}" for i in range(samples)]
     firsts = weighted_words(texts, keys, text).groupBy(*keys).agg(*[_first_arrival(i, rates, arrivals).alias(c) for i, c in enumerate(columns)])
     tag = F.lit((1 << SAMPLE_BITS) - 1)
@@ -130,7 +135,7 @@ def with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     come last; equal ids are ordered by text.
     """
     spark = docs.sparkSession
-    ranges = ranges or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or min(MOST_RANGES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     docs = docs.withColumn("order_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_ID)))
     tops = id_ranges(docs, "order_key", ranges) or [LOWEST_ID]
     own = F.col("own_range")
