@@ -4,14 +4,28 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
 
 # A single space between two characters that are not white space always begins
 # a new token in byte-level vocabularies that split texts into words, so texts
 # can be cut there and each distinct piece encoded once.
 CUT = re.compile(r"(?<=\S) (?=\S)")
+# A space next to more white space.  Texts without any can be cut at every space.
+WIDE = re.compile(r" (?:\s|(?<=\s ))")
 MOST_REMEMBERED = 600_000
+# A word of Latin letters, with or without ASCII marks behind it.  The two parts
+# are always separate tokens, and the word needs no further splitting.
+PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: visible Latin-1 signs as they are, the rest from 256 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 def default_tokenizer() -> str:
@@ -31,25 +45,39 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+    def _word(self, word: str, fresh: dict[str, bytes]) -> bytes:
+        found = self.known.get(word) or fresh.get(word)
+        if found is None:
+            letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = fresh[word] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return found
+
+    def _encoded(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of new pieces; plain words go straight to the tokenizer's model."""
+        fresh, others = {}, []
+        for piece in pieces:
+            plain = PLAIN.fullmatch(piece)
+            if plain is None:
+                others.append(piece)
+            else:
+                word, marks = plain.groups()
+                fresh[piece] = self._word(word, fresh) + (self._word(marks, fresh) if marks else b"")
+        encoded = self.tokenizer.encode_batch(others, add_special_tokens=False)
+        return fresh | {p: array("I", e.ids).tobytes() for p, e in zip(others, encoded)}
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        pieces = text.split(" ")
-        if any(not p or p[0].isspace() or p[-1].isspace() for p in pieces):
-            pieces = CUT.split(text)
+        pieces = CUT.split(text) if WIDE.search(text) else text.split(" ")
         return [pieces[0], *[" " + p for p in pieces[1:]]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens; null texts count as empty."""
         known = self.known
         cut = [self._pieces(t or "") for t in texts]
-        new = list(dict.fromkeys(p for pieces in cut for p in pieces if p not in known))
-        fresh = dict(zip(new, self._ids(new)))
+        fresh = self._encoded(list({p for pieces in cut for p in pieces if p not in known}))
         if len(known) + len(fresh) <= MOST_REMEMBERED:
             known.update(fresh)
             return [b"".join([known[p] for p in pieces]) for pieces in cut]
