@@ -106,15 +106,16 @@ def test_multistart_is_a_fixed_point_no_worse_than_exact(spark):
     points.unpersist()
 
 
-def test_sampled_fit_measures_all_points(spark):
-    pts = random_points(11, 150)
+def test_sampled_fit_holds_its_bound_with_a_dominant_person(spark):
+    pts = random_points(11, 3000) + [(400, "900000.00")]
     points = kmeans.person_points(features_frame(spark, pts)).cache()
     exact = kmeans.fit_exact(points, 3)
-    sampled = kmeans.fit_sampled(points, 3, fraction=0.5, min_full=10, seed=5, n_init=4)
-    rows = sampled.rows()
-    assert sum(r[4] for r in rows) == len(pts)
-    assert sum(r[5] for r in rows) == sum(p[0] for p in pts)
-    assert sampled.total_inertia <= exact.total_inertia * 1.5
+    for seed in (5, 6, 7):
+        sampled = kmeans.fit_sampled(points, 3, seed=seed)
+        rows = sampled.rows()
+        assert sum(r[4] for r in rows) == len(pts)
+        assert sum(r[5] for r in rows) == sum(p[0] for p in pts)
+        assert sampled.total_inertia <= exact.total_inertia * 1.05
     points.unpersist()
 
 

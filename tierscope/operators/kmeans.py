@@ -1,8 +1,9 @@
 """K-Means segmentation of persons on (transaction count, spend).
 
-Each person is one point ``(n, s)``: ``n`` base rows and exact spend ``s``,
-unscaled, with weight ``n``.  This weighted point set has the same K-Means
-objective as clustering every base row, at a fraction of the size.
+Each person is a point ``(n, s)``: ``n`` base rows and exact spend ``s``,
+unscaled, with weight ``n``.  Persons with equal points are one row that
+counts them in ``m``.  This weighted point set has the same K-Means objective
+as clustering every base row, at a fraction of the size.
 
 Every Lloyd round is one Spark job: each task assigns its points to the
 nearest centroid with a plain column expression over the centroid literals
@@ -16,28 +17,27 @@ Methods
 ``exact``       Farthest-first seeding from the point smallest by (spend,
                 count), then Lloyd rounds to a fixed point (at most 40).
                 Deterministic; backs every tier result.
-``multistart``  Ten k-means++ starts (weighted by ``n * d^2``), run side by
-                side, keeping the least inertia.  Mirrors the usual
-                best-of-ten fit.  The farthest-first start can be added as
-                one more candidate.
+``multistart``  Ten starts run side by side, keeping the least inertia:
+                nine k-means++ starts (weighted by ``n * d^2``) and the
+                farthest-first one.
 ``mllib``       ``pyspark.ml.clustering.KMeans`` with ``weightCol``, one fit
                 per seed, the cheapest kept, then polished by exact Lloyd
                 rounds so that the result is a true fixed point.
-``sampled``     Fits on a uniform sample of persons, then measures the
-                clusters on all persons.
+``sampled``     Fits on a uniform sample of persons and on those few that
+                carry much of the spread, then measures the clusters on all
+                persons.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.functions.labels import tier_name
+from tierscope.session import checkpointed
 
 Centroid = tuple[float, float]
 
@@ -45,6 +45,8 @@ EXACT_MAX_ROUNDS = 40
 FREE_MAX_ROUNDS = 300
 # k-means++ starts of the sampled fit, besides the farthest-first start.
 SAMPLED_STARTS = 3
+# Persons with a larger share of the spread than this are in every sample.
+HEAVY_SHARE = 0.001
 
 SEGMENT_SCHEMA = ("cluster INT, name STRING, centroid_count DOUBLE, centroid_spend DOUBLE, "
                   "persons BIGINT, weight BIGINT, inertia DOUBLE")
@@ -111,12 +113,11 @@ class Segments:
 # points and distances
 
 def person_points(features: DataFrame) -> DataFrame:
-    """Weighted points ``(n, s, x, y)`` from person features."""
-    return features.select(
-        F.col("total_transaction_customer").alias("n"),
-        F.col("total_payment_customer").alias("s"),
-        F.col("total_transaction_customer").cast("double").alias("x"),
-        F.col("total_payment_customer").cast("double").alias("y"),
+    """Weighted points ``(n, s, m, x, y)`` from person features; ``m`` persons share a point."""
+    return (
+        features.groupBy(F.col("total_transaction_customer").alias("n"), F.col("total_payment_customer").alias("s"))
+        .agg(F.count(F.lit(1)).alias("m"))
+        .withColumns({"x": F.col("n").cast("double"), "y": F.col("s").cast("double")})
     )
 
 
@@ -144,14 +145,14 @@ def _labelled_by_literals(points: DataFrame, runs: dict[int, tuple[Centroid, ...
     if len(runs) == 1:
         (run, cents), = runs.items()
         best = nearest(cents)
-        return points.select("n", "s", F.lit(run).alias("run"), best.getField("i").alias("c"),
+        return points.select("n", "s", "m", F.lit(run).alias("run"), best.getField("i").alias("c"),
                              best.getField("d").alias("d"))
     per_run = []
     for run, cents in runs.items():
         best = nearest(cents)
         per_run.append(F.struct(F.lit(run).alias("run"), best.getField("i").alias("c"),
                                 best.getField("d").alias("d")))
-    return points.select("n", "s", F.inline(F.array(*per_run)))
+    return points.select("n", "s", "m", F.inline(F.array(*per_run)))
 
 
 def _labelled_by_table(points: DataFrame, runs: dict[int, tuple[Centroid, ...]]) -> DataFrame:
@@ -168,7 +169,7 @@ def _labelled_by_table(points: DataFrame, runs: dict[int, tuple[Centroid, ...]])
         [(r, [float(c[0]) for c in cs], [float(c[1]) for c in cs]) for r, cs in runs.items()],
         "run INT, cx ARRAY<DOUBLE>, cy ARRAY<DOUBLE>")
     run_ids = F.array(*[F.lit(r) for r in runs])
-    exploded = points.select("n", "s", "x", "y", F.explode(run_ids).alias("run"))
+    exploded = points.select("n", "s", "m", "x", "y", F.explode(run_ids).alias("run"))
     joined = exploded.join(F.broadcast(table), on="run", how="inner")
     x, y = F.col("x"), F.col("y")
     parts = []
@@ -178,19 +179,20 @@ def _labelled_by_table(points: DataFrame, runs: dict[int, tuple[Centroid, ...]])
         d = F.when(F.size("cx") > i, dx * dx + dy * dy).otherwise(F.lit(float("inf")))
         parts.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
     best = parts[0] if len(parts) == 1 else F.least(*parts)
-    return joined.select("run", "n", "s", best.getField("i").alias("c"), best.getField("d").alias("d"))
+    return joined.select("run", "n", "s", "m", best.getField("i").alias("c"), best.getField("d").alias("d"))
 
 
 def _round(points: DataFrame, runs: dict[int, tuple[Centroid, ...]]) -> dict[tuple[int, int], object]:
     """Assign points to each run's centroids and sum per (run, cluster)."""
     labelled = _labelled_by_literals(points, runs) if len(runs) == 1 else _labelled_by_table(points, runs)
-    n = F.col("n")
+    n, weight = F.col("n").cast("decimal(19,0)"), F.col("m") * F.col("n")
+    exact_weight = weight.cast("decimal(19,0)")
     sums = labelled.groupBy("run", "c").agg(
-        F.sum(n.cast("decimal(20,0)") * n.cast("decimal(20,0)")).alias("snn"),
-        F.sum(n.cast("decimal(20,0)") * F.col("s")).alias("sns"),
-        F.sum(n).alias("sn"),
-        F.count(F.lit(1)).alias("persons"),
-        F.sum(n * F.col("d")).alias("inertia"),
+        F.sum(exact_weight * n).alias("snn"),
+        F.sum((exact_weight * F.col("s")).cast("decimal(38,2)")).alias("sns"),
+        F.sum(weight).alias("sn"),
+        F.sum("m").alias("persons"),
+        F.sum(weight * F.col("d")).alias("inertia"),
     )
     return {(r.run, r.c): r for r in sums.collect()}
 
@@ -279,7 +281,7 @@ def kmeans_pp(points: DataFrame, k: int, n_init: int, seed: int) -> dict[int, tu
     the least key is a plain aggregate.
     """
     runs: dict[int, list[Centroid]] = {r: [] for r in range(n_init)}
-    n = F.col("n").cast("double")
+    n = (F.col("n") * F.col("m")).cast("double")
     for step in range(k):
         parts = []
         for r in range(n_init):
@@ -319,8 +321,12 @@ def fit_exact(points: DataFrame, k: int = 3, max_rounds: int = EXACT_MAX_ROUNDS)
 def fit_multistart(points: DataFrame, k: int = 3, n_init: int = 10, seed: int = 42,
                    max_rounds: int = FREE_MAX_ROUNDS,
                    include_farthest_first: bool = True) -> Segments | None:
-    """Best of ``n_init`` k-means++ starts (least inertia), all run side by side."""
-    runs = kmeans_pp(points, k, n_init, seed)
+    """Best of ``n_init`` starts (least inertia), all run side by side.
+
+    One of them is the farthest-first start, unless left out; the others are
+    k-means++ starts.
+    """
+    runs = kmeans_pp(points, k, max(0, n_init - include_farthest_first), seed)
     if include_farthest_first:
         seeds = farthest_first(points, k)
         if seeds:
@@ -339,7 +345,7 @@ def fit_mllib(points: DataFrame, k: int = 3, n_init: int = 10, seed: int = 42,
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
-        points.withColumn("w", F.col("n").cast("double")))
+        points.withColumn("w", (F.col("n") * F.col("m")).cast("double")))
     best = None
     for s in range(seed, seed + n_init):
         model = KMeans(k=k, seed=s, maxIter=max_iter, weightCol="w", tol=0.0).fit(vectors)
@@ -358,30 +364,32 @@ def measure(points: DataFrame, k: int, centroids: tuple[Centroid, ...], rounds:
     return _segments(k, centroids, _stats(centroids, sums, 0), rounds)
 
 
-def fit_sampled(points: DataFrame, k: int = 3, fraction: float = 0.1, min_full: int = 100_000,
-                seed: int = 42, n_init: int = 10) -> Segments | None:
-    """Fit on a uniform sample of persons, then measure on all of them.
+def sampled_points(points: DataFrame, seeds: list[Centroid], share: int = 10, seed: int = 42) -> DataFrame:
+    """One person in ``share``, standing for that many, and all persons who carry much of the spread.
 
-    With fewer than ``min_full`` persons every person is used.  Otherwise the
-    Bernoulli fraction is raised by five standard deviations, so the sample
-    holds at least ``fraction`` of the persons with near certainty.
+    A few persons may hold most of the distance to the ``seeds``; a sample
+    that misses them would put the segments in the wrong place.  So the seeds
+    and whoever has more than ``HEAVY_SHARE`` of it are always kept (at most
+    ``1 / HEAVY_SHARE`` points besides the seeds).
     """
-    total = points.count()
-    if total == 0:
+    spread = F.col("n") * F.col("m") * nearest(seeds).getField("d")
+    total = points.agg(F.sum(spread)).first()[0] or 0.0
+    heavy = (spread > HEAVY_SHARE * total) | (nearest(seeds).getField("d") == 0)
+    drawn = (F.floor(F.col("m") / share + F.rand(seed)) * share).cast("long")
+    return points.withColumn("m", F.when(heavy, F.col("m")).otherwise(drawn)).where("m > 0")
+
+
+def fit_sampled(points: DataFrame, k: int = 3, share: int = 10, seed: int = 42,
+                n_init: int = SAMPLED_STARTS) -> Segments | None:
+    """Fit on a sample of persons (``sampled_points``), then measure on all of them."""
+    seeds = farthest_first(points, k)
+    if not seeds:
         return None
-    if total < min_full:
-        sample = points
-    else:
-        margin = 5 * math.sqrt(fraction * (1 - fraction) / total)
-        sample = points.sample(withReplacement=False, fraction=min(1.0, fraction + margin), seed=seed)
-    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = fit_multistart(sample, k, n_init=n_init, seed=seed)
-    finally:
-        sample.unpersist()
-    if fitted is None:
-        return None
-    return measure(points, k, fitted.centroids, fitted.rounds)
+    sample = checkpointed(sampled_points(points, seeds, share, seed))
+    runs = {**kmeans_pp(sample, k, n_init, seed), n_init: tuple(seeds)}
+    fitted = lloyd(sample, runs, FREE_MAX_ROUNDS)
+    best = min(fitted, key=lambda r: (sum(s.inertia for s in fitted[r][1] if s), r))
+    return measure(points, k, fitted[best][0], fitted[best][2])
 
 
 def fit_segments(points: DataFrame, k: int = 3, method: str = "exact", seed: int = 42,

@@ -9,6 +9,9 @@ aggregation shuffles only those rows.  Parquet has no in-place update, so
 the merged table is written as a new version (see
 :mod:`tierscope.sources.store`); running the same merge again inserts
 nothing and leaves the same rows.
+
+If the table labels its rows with segments, touched persons are labelled anew
+by the centroids that the build stored beside it.
 """
 
 from __future__ import annotations
@@ -17,31 +20,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.operators.features import customer_features
+from tierscope.operators.kmeans import nearest
 from tierscope.schemas import FEATURE_COLUMNS, JOINED_COLUMNS
+from tierscope.session import checkpointed
 from tierscope.sources.store import open_table, write_table
 
 KEY = ["order_id", "payment_seq"]
 PERSON = "customer_unique_id"
 
 
-def merged_rows(stored: DataFrame, new_base: DataFrame) -> DataFrame:
-    """Stored rows plus new base rows whose key is not stored yet (features recomputed)."""
-    rows = stored.select(*JOINED_COLUMNS)
-    fresh = new_base.select(*JOINED_COLUMNS).dropDuplicates(KEY).join(
-        rows.select(*KEY), on=KEY, how="left_anti")
-    touched = fresh.where(F.col(PERSON).isNotNull()).select(PERSON).distinct()
-    combined = rows.unionByName(fresh)
-    touched_rows = combined.join(touched, on=PERSON, how="left_semi")
-    new_features = customer_features(touched_rows)
-    untouched = stored.join(touched, on=PERSON, how="left_anti").select(*JOINED_COLUMNS, *FEATURE_COLUMNS)
-    retouched = touched_rows.join(new_features, on=PERSON, how="left").select(*JOINED_COLUMNS, *FEATURE_COLUMNS)
-    unknown_new = fresh.where(F.col(PERSON).isNull()).select(
+def merged_rows(stored: DataFrame, new_base: DataFrame, segments: DataFrame | None = None) -> DataFrame:
+    """Stored rows plus new base rows whose key is not stored yet (features recomputed).
+
+    ``segments`` has the ``cluster``, ``centroid_count`` and
+    ``centroid_spend`` by which rows are labelled; it is needed if ``stored``
+    has a ``cluster`` column.
+    """
+    labelled = "cluster" in stored.columns
+    if labelled and segments is None:
+        raise ValueError("the stored table labels its rows, so the merge needs its segments")
+    kept = [*JOINED_COLUMNS, *FEATURE_COLUMNS, *(["cluster"] if labelled else [])]
+    fresh = checkpointed(new_base.select(*JOINED_COLUMNS).dropDuplicates(KEY).join(
+        stored.select(*KEY), on=KEY, how="left_anti"))
+    touched = checkpointed(fresh.where(F.col(PERSON).isNotNull()).select(PERSON).distinct())
+    touched_rows = stored.select(*JOINED_COLUMNS).join(touched, on=PERSON, how="left_semi").unionByName(
+        fresh.where(F.col(PERSON).isNotNull()))
+    features = customer_features(touched_rows)
+    unknown = fresh.where(F.col(PERSON).isNull()).select(
         *JOINED_COLUMNS, F.lit(None).cast("long").alias("total_transaction_customer"),
         F.lit(None).cast("decimal(28,2)").alias("total_payment_customer"))
-    return untouched.unionByName(retouched).unionByName(unknown_new)
+    if labelled:
+        centroids = segments.orderBy("cluster").collect()  # one row for each segment
+        best = nearest([(c.centroid_count, c.centroid_spend) for c in centroids],
+                       F.col("total_transaction_customer").cast("double"),
+                       F.col("total_payment_customer").cast("double")).getField("i")
+        names = F.array(*[F.lit(c.cluster) for c in centroids])
+        features = features.withColumn("cluster", F.element_at(names, best + 1).cast("int"))
+        unknown = unknown.withColumn("cluster", F.lit(None).cast("int"))
+    untouched = stored.join(touched, on=PERSON, how="left_anti").select(*kept)
+    retouched = touched_rows.join(features, on=PERSON, how="left").select(*kept)
+    return untouched.unionByName(retouched).unionByName(unknown)
+
 
+def merge_late_payments(spark: SparkSession, table_path: str, new_base: DataFrame,
+                        segments_path: str | None = None) -> str:
+    """Merge new base rows into the stored table; returns the new version's path.
 
-def merge_late_payments(spark: SparkSession, table_path: str, new_base: DataFrame) -> str:
-    """Merge new base rows into the stored table; returns the new version's path."""
-    stored = open_table(spark, table_path)
-    return write_table(merged_rows(stored, new_base), table_path)
+    ``segments_path`` is the folder of centroids that the build stored.
+    """
+    segments = open_table(spark, segments_path) if segments_path else None
+    return write_table(merged_rows(open_table(spark, table_path), new_base, segments), table_path)

@@ -17,8 +17,8 @@ from tierscope import schemas
 
 # Unquoted CSV tokens that stand for a missing value, besides an empty field.
 CSV_NULL_TOKENS = ("NA", "NULL", "NaN")
-# Text layout of timestamps in CSV extracts: six fraction digits, no zone.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Steps over quoted fields (kept as group 1) and finds null tokens outside them.
+UNQUOTED_NULLS = r'("[^"]*+(?:""[^"]*+)*+")|(?<=^|,)(?:' + "|".join(CSV_NULL_TOKENS) + r")(?=,|$)"
 
 
 class SchemaError(ValueError):
@@ -96,28 +96,26 @@ def read_parquet_extract(spark: SparkSession, path: str, source: str) -> DataFra
     return spark.read.schema(schemas.EXTRACTS[source]).parquet(path)
 
 
-def _csv_value(column: Column, data_type: T.DataType) -> Column:
-    """Turn one CSV text field into its declared type, mapping null tokens to null."""
-    text = F.when(~column.isin(*CSV_NULL_TOKENS), column)
-    if isinstance(data_type, T.StringType):
-        return text
-    if isinstance(data_type, T.TimestampNTZType):
-        return F.to_timestamp_ntz(text, F.lit(CSV_TIMESTAMP_FORMAT))
-    # Decimals parse from their digits, so amounts never pass through a float.
-    return text.cast(data_type)
+def _csv_value(text: Column, data_type: T.DataType) -> Column:
+    """Turn one CSV text field into its declared type.
+
+    Times may come with or without fractions of a second and are taken as
+    they stand.  Decimals parse from their digits, never through a float.
+    """
+    return text if isinstance(data_type, T.StringType) else text.cast(data_type)
 
 
 def read_csv_extract(spark: SparkSession, path: str, source: str, multiline: bool = False) -> DataFrame:
     """Read one headed CSV extract with its declared schema.
 
-    Fields are split by Spark's CSV reader with ``"`` as quote and escape.  An
-    unquoted empty field is null, a quoted empty field is an empty string, and
-    the bare tokens NA, NULL and NaN are null.  Text keeps its spaces and
-    Unicode form byte for byte.  Columns are matched by header name; a missing
-    declared column raises :class:`SchemaError`.
+    ``"`` is both quote and escape.  Unquoted, an empty field and the tokens
+    NA, NULL and NaN are null; quoted, they are text.  Text keeps its spaces
+    and Unicode form byte for byte.  Columns are matched by header name; a
+    missing declared column raises :class:`SchemaError`.
 
     Large files are split across tasks.  Set ``multiline`` when quoted fields
-    may hold line breaks; each file is then read whole by one task.
+    may hold line breaks; each file is then read whole by one task, and null
+    tokens count as null in quotes too.
     """
     declared = schemas.EXTRACTS[source]
     header = file_columns(spark, path, "csv")
@@ -125,15 +123,24 @@ def read_csv_extract(spark: SparkSession, path: str, source: str, multiline: boo
     if missing:
         raise SchemaError(f"{source} extract at {path} lacks columns: {', '.join(missing)}")
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in header])
-    raw = (
-        spark.read.schema(text_schema)
-        .options(header=True, quote='"', escape='"', nullValue="\u0000",
-                 multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-        .csv(path)
-    )
+    options = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "FAILFAST"}
+    if multiline:
+        raw = (spark.read.schema(text_schema).options(**options, header=True, multiLine=True, enforceSchema=False)
+               .csv(path))
+        raw = raw.select(*[F.when(~F.col(n).isin(*CSV_NULL_TOKENS), F.col(n)).alias(n) for n in header])
+    else:
+        lines = spark.read.text(path).where((F.col("value") != "") & ~_is_header(header))
+        bare = F.regexp_replace("value", UNQUOTED_NULLS, "$1")
+        fields = ", ".join(f"`{name}` STRING" for name in header)
+        raw = lines.select(F.from_csv(bare, fields, options).alias("row")).select("row.*")
     return raw.select(*[_csv_value(F.col(f.name), f.dataType).alias(f.name) for f in declared.fields])
 
 
+def _is_header(names: list[str]) -> Column:
+    """Every file of an extract begins with the header line, quoted or not."""
+    return F.replace(F.regexp_replace("value", "^\ufeff", ""), F.lit('"'), F.lit("")) == ",".join(names)
+
+
 def load_extracts(spark: SparkSession, folder: str, fmt: str = "parquet",
                   validate: bool = True) -> Extracts:
     """Read ``shoppers``, ``purchases`` and ``payments`` from one folder.
