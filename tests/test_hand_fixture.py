@@ -165,3 +165,12 @@ def test_custom_tier_names(spark, hand_dir):
     labelled = metrics.label_persons(persons, reports.fitted_segments(persons), names={0: "Bronze", 2: "Gold"})
     got = {(r.cluster, r.name): r.value for r in metrics.revenue_by_tier(labelled).collect()}
     assert got == {(0, "Bronze"): 180.0, (1, None): 1000.0, (2, "Gold"): 5000.0, (None, None): 12.0}
+
+
+def test_months_and_payment_types(spark, hand_dir):
+    months = reports.monthly_revenue(spark, hand_dir).collect()
+    assert [(str(r.month), r.value, r.orders, r.new_persons) for r in months] == [("2022-01-01", 6192.0, 7, 5)]
+    types = {r.payment_type: (r.value, r.payments, r.orders) for r in
+             reports.revenue_by_payment_type(spark, hand_dir).collect()}
+    assert types == {"credit_card": (5112.0, 4, 4), "voucher": (50.0, 2, 1), "bank_slip": (1000.0, 1, 1),
+                     "debit_card": (30.0, 1, 1)}

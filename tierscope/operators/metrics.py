@@ -76,6 +76,25 @@ def approx_customers_by_state(base: DataFrame, lg_config_k: int = 14) -> DataFra
         approx_distinct(PERSON, lg_config_k).alias("customers"))
 
 
+# --- months and payment types -------------------------------------------------
+
+def monthly_revenue(base: DataFrame) -> DataFrame:
+    """``value``, ``orders`` and ``new_persons`` per month of purchase."""
+    month = F.trunc(F.col("order_purchase_ts").cast("date"), "month")
+    months = base.groupBy(month.alias("month")).agg(
+        revenue("payment_value").alias("value"), F.count_distinct("order_id").alias("orders"))
+    first = base.where(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(F.min("order_purchase_ts").alias("order_purchase_ts"))
+    new = first.groupBy(month.alias("month")).agg(F.count("*").alias("new_persons"))
+    return months.join(new, "month", "left").na.fill(0, ["new_persons"])
+
+
+def revenue_by_payment_type(base: DataFrame) -> DataFrame:
+    """``value``, ``payments`` and ``orders`` per payment type."""
+    return base.groupBy("payment_type").agg(
+        revenue("payment_value").alias("value"), F.count("*").alias("payments"),
+        F.count_distinct("order_id").alias("orders"))
+
+
 # --- states -----------------------------------------------------------------
 
 def revenue_by_state(base: DataFrame) -> DataFrame:

@@ -209,6 +209,21 @@ def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS))
 
 
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and new persons per purchase month.
+
+    A person is new in the month of their earliest paid order.  Unknown
+    persons count in revenue and orders only.
+    """
+    rows = base(spark, source_dir, "order_id", PERSON, "order_purchase_ts", "payment_value")
+    return metrics.monthly_revenue(rows)
+
+
+def revenue_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, payments and orders per payment type; an order counts under each type it was paid with."""
+    return metrics.revenue_by_payment_type(base(spark, source_dir, "order_id", "payment_type", "payment_value"))
+
+
 def top_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five states with the most revenue, ranked; ties by state, null last."""
     return metrics.top_states(metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS)))
