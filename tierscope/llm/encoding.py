@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 # A single space between two characters that are not white space always begins
 # a new token in byte-level vocabularies that split texts into words, so texts
@@ -26,59 +27,67 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
+BYTE_SPACE = chr(BYTE_LETTERS[ord(" ")])
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class TextEncoder:
-    """Encodes texts to ids; remembers the ids of pieces it has met.
+class PieceIds(dict):
+    """The ids of pieces of text, worked out when first asked for and then remembered.
 
-    Ids come as bytes, little-endian unsigned 32-bit integers.  The memory is
-    bounded; pieces beyond it are encoded each time they occur.
+    Ids are bytes, little-endian unsigned 32-bit integers.  A piece that follows
+    a space is named without it, the first piece of a text with a space before
+    it, which no other piece has.  The memory is bounded; pieces beyond it are
+    encoded each time they occur.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-
-    def _word(self, word: str, fresh: dict[str, bytes]) -> bytes:
-        found = self.known.get(word) or fresh.get(word)
-        if found is None:
-            letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-            found = fresh[word] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        return found
-
-    def _encoded(self, pieces: list[str]) -> dict[str, bytes]:
-        """The ids of new pieces; plain words go straight to the tokenizer's model."""
-        fresh, others = {}, []
-        for piece in pieces:
-            plain = PLAIN.fullmatch(piece)
-            if plain is None:
-                others.append(piece)
-            else:
-                word, marks = plain.groups()
-                fresh[piece] = self._word(word, fresh) + (self._word(marks, fresh) if marks else b"")
-        encoded = self.tokenizer.encode_batch(others, add_special_tokens=False)
-        return fresh | {p: array("I", e.ids).tobytes() for p, e in zip(others, encoded)}
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
+
+    def __missing__(self, piece: str) -> bytes:
+        written = piece[1:] if piece.startswith(" ") else " " + piece
+        plain = PLAIN.fullmatch(written)
+        if plain is None:
+            ids = array("I", self.tokenizer.encode(written, add_special_tokens=False).ids).tobytes()
+        else:
+            word, marks = plain.groups()
+            ids = (self.get(piece[:-len(marks)]) if marks else None) or self._word(word)
+            if marks:
+                ids += self.get(" " + marks) or self._word(marks)
+        if len(self) < MOST_REMEMBERED:
+            self[piece] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a plain word, which goes straight to the tokenizer's model."""
+        letters = (word.replace(" ", BYTE_SPACE) if word.isascii()
+                   else word.encode().decode("latin-1").translate(BYTE_LETTERS))
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+
+class TextEncoder:
+    """Encodes texts to ids, as bytes of little-endian unsigned 32-bit integers."""
+
+    def __init__(self, path: str) -> None:
+        self.ids = PieceIds(path)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text, without special tokens; null counts as empty."""
+        text = text or ""
         pieces = CUT.split(text) if WIDE.search(text) else text.split(" ")
-        return [pieces[0], *[" " + p for p in pieces[1:]]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, without special tokens; null texts count as empty."""
-        known = self.known
-        cut = [self._pieces(t or "") for t in texts]
-        fresh = self._encoded(list({p for pieces in cut for p in pieces if p not in known}))
-        if len(known) + len(fresh) <= MOST_REMEMBERED:
-            known.update(fresh)
-            return [b"".join([known[p] for p in pieces]) for pieces in cut]
-        return [b"".join([known[p] if p in known else fresh[p] for p in pieces]) for pieces in cut]
+        pieces[0] = " " + pieces[0]
+        return b"".join(map(self.ids.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a Python process, so that later tasks find what earlier ones remember."""
+    return TextEncoder(path)

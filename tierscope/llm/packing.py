@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.llm.encoding import TextEncoder, default_tokenizer
+from tierscope.llm.encoding import default_tokenizer, text_encoder
 from tierscope.llm.tables import stored
 
 CAPACITY = 2048
@@ -125,18 +125,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     The first piece of a cut document takes what does not fill a whole piece.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
         for frame in frames:
             rows = []
-            for at in range(0, len(frame), 200):
-                part = frame.iloc[at:at + 200]
-                for doc_id, ids in zip(part.doc_id, encoder.encode(part.text.tolist())):
-                    ids, start = ids + end, 0
-                    total = len(ids) // 4
-                    stop = total % capacity or capacity
-                    for piece in range(-(-total // capacity)):
-                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
-                        start, stop = stop, stop + capacity
+            for doc_id, text in zip(frame.doc_id, frame.text):
+                ids, start = encoder.encode(text) + end, 0
+                total = len(ids) // 4
+                stop = total % capacity or capacity
+                for piece in range(-(-total // capacity)):
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                    start, stop = stop, stop + capacity
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
 

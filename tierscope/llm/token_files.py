@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.llm.encoding import TextEncoder, default_tokenizer
+from tierscope.llm.encoding import default_tokenizer, text_encoder
 from tierscope.llm.tables import stored
 from tierscope.session import work_folder
 
@@ -100,14 +100,12 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None) ->
     tokenizer = tokenizer or default_tokenizer()
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
 
         def documents() -> Iterator[tuple[int | None, bytes]]:
             for frame in frames:
-                for at in range(0, len(frame), 200):
-                    part = frame.iloc[at:at + 200]
-                    for doc_id, ids in zip(part.doc_id, encoder.encode(part.text.tolist())):
-                        yield doc_id, ids + end
+                for doc_id, text in zip(frame.doc_id, frame.text):
+                    yield doc_id, encoder.encode(text) + end
 
         part = TaskContext.get().partitionId()
         path = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex[:12]}.zst"
