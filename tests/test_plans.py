@@ -52,3 +52,9 @@ def test_no_python_evaluation(spark, folder, name):
 def test_partial_aggregation_before_shuffle(spark, folder):
     text = reports.revenue_by_state(spark, folder)._jdf.queryExecution().sparkPlan().toString()
     assert "partial_sum" in text
+
+
+def test_estimated_orders_shuffle_less_than_exact_ones(spark, folder):
+    estimated, exact = (plan_text(f(spark, folder)) for f in (reports.approx_total_orders, reports.total_orders))
+    assert estimated.count("Exchange hashpartitioning") < exact.count("Exchange hashpartitioning")
+    assert not scan_lines(estimated, "shoppers")

@@ -42,13 +42,16 @@ def total_orders(base: DataFrame) -> DataFrame:
     return base.agg(F.count_distinct("order_id").alias("total_orders"))
 
 
-def kpi_totals(base: DataFrame) -> DataFrame:
-    """The three headline totals from one scan."""
-    return base.agg(
-        total_or_zero("payment_value").alias("total_revenue"),
-        F.count_distinct(PERSON).alias("total_customers"),
-        F.count_distinct("order_id").alias("total_orders"),
-    )
+def kpi_totals(persons: DataFrame, orders: DataFrame) -> DataFrame:
+    """The three headline totals, from per-person totals and the ids of paid orders.
+
+    ``persons`` has one row for each person and one for unknown persons, so
+    revenue and persons need no second look at the payments.
+    """
+    of_persons = persons.agg(total_or_zero("total_payment_customer").alias("total_revenue"),
+                             F.count(PERSON).alias("total_customers"))
+    totals = of_persons.unionByName(total_orders(orders), allowMissingColumns=True)
+    return totals.agg(*[F.max(c).alias(c) for c in totals.columns])
 
 
 def approx_distinct(column: str, lg_config_k: int) -> Column:
@@ -62,12 +65,14 @@ def approx_distinct(column: str, lg_config_k: int) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k))
 
 
-def approx_totals(base: DataFrame, lg_config_k: int = 16) -> DataFrame:
-    """Estimated distinct persons and distinct orders, within about 0.4%."""
-    return base.agg(
-        approx_distinct(PERSON, lg_config_k).alias("total_customers"),
-        approx_distinct("order_id", lg_config_k).alias("total_orders"),
-    )
+def approx_total_customers(rows: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct known persons, within about 0.4%; repeated rows do no harm."""
+    return rows.agg(approx_distinct(PERSON, lg_config_k).alias("total_customers"))
+
+
+def approx_total_orders(rows: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct orders, within about 0.4%; repeated rows do no harm."""
+    return rows.agg(approx_distinct("order_id", lg_config_k).alias("total_orders"))
 
 
 def approx_customers_by_state(base: DataFrame, lg_config_k: int = 14) -> DataFrame:

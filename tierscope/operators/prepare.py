@@ -134,6 +134,18 @@ def base_rows(purchases: DataFrame, shoppers: DataFrame, payments: DataFrame,
     return joined.select(*[c for c in wanted if c in present])
 
 
+def paid_orders(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+    """``order_id`` and ``customer_id`` of the orders that have base rows.
+
+    Repeated order rows stay, for results that repeats do not change.
+    Payments shrink to their order ids before they meet the orders, so an
+    order with very many payments counts as one row there.
+    """
+    orders = purchases.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
+    paid = payments.where(F.col("payment_value").isNotNull() & F.col("order_id").isNotNull())
+    return orders.join(paid.select("order_id").distinct(), on="order_id", how="left_semi")
+
+
 def counted_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Distinct rows of ``df`` with how many times each occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
@@ -213,7 +225,7 @@ def stage_counts(counted: DataFrame) -> DataFrame:
 
 __all__ = [
     "REQUIRED_FOR_BASE", "join_customers", "join_payments", "joined_rows",
-    "distinct_joined_rows", "dedupe", "drop_incomplete", "base_rows",
+    "distinct_joined_rows", "dedupe", "drop_incomplete", "base_rows", "paid_orders",
     "counted_rows", "counted_joined_rows", "expand_copies", "cleaning_rejects",
     "stage_counts", "complete",
 ]

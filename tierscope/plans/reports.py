@@ -186,19 +186,27 @@ def total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.total_orders(base(spark, source_dir, "order_id"))
 
 
+def paying_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person and state of the account behind each paid order, repeats included; null for unknown accounts."""
+    ex = extracts(spark, source_dir)
+    orders = prepare.paid_orders(ex.purchases, ex.payments).select("customer_id")
+    return orders.join(ex.shoppers.select("customer_id", PERSON, "customer_state"), on="customer_id", how="left")
+
+
 def approx_total_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct persons (about 0.4% error)."""
-    return metrics.approx_totals(base(spark, source_dir, PERSON, "order_id")).select("total_customers")
+    return metrics.approx_total_customers(paying_accounts(spark, source_dir))
 
 
 def approx_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct paid orders (about 0.4% error)."""
-    return metrics.approx_totals(base(spark, source_dir, PERSON, "order_id")).select("total_orders")
+    ex = extracts(spark, source_dir)
+    return metrics.approx_total_orders(prepare.paid_orders(ex.purchases, ex.payments))
 
 
 def approx_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct persons per state, states as stored."""
-    return metrics.approx_customers_by_state(base(spark, source_dir, PERSON, "customer_state"))
+    return metrics.approx_customers_by_state(paying_accounts(spark, source_dir))
 
 
 STATE_COLUMNS = ("customer_state", "payment_value")
@@ -328,9 +336,11 @@ def tier_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: the three totals plus the tier revenue and loyalty lists."""
-    rows, persons, segments = segmented(spark, source_dir, "order_id", *PERSON_COLUMNS)
+    _, persons, segments = segmented(spark, source_dir)
     labelled = metrics.label_persons(persons, segments)
-    return metrics.kpi_summary(metrics.kpi_totals(rows), metrics.revenue_by_tier(labelled),
+    ex = extracts(spark, source_dir)
+    orders = prepare.paid_orders(ex.purchases, ex.payments)
+    return metrics.kpi_summary(metrics.kpi_totals(persons, orders), metrics.revenue_by_tier(labelled),
                                metrics.loyalty_split(persons))
 
 
