@@ -281,12 +281,12 @@ def kmeans_fit_exact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Best of ten k-means++ starts (plus the farthest-first start) on the weighted person points."""
+    """Best of ten starts (nine k-means++, one farthest-first) on the weighted person points."""
     return segment_frame(spark, source_dir, "multistart")
 
 
 def kmeans_fit_sampled(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Segments fitted on a sample of persons (all below 100,000), measured on all persons."""
+    """Segments fitted on a sample of persons that keeps the dominant ones, measured on all persons."""
     return segment_frame(spark, source_dir, "sampled")
 
 
