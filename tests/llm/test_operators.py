@@ -110,6 +110,18 @@ def test_quality_counts_match_direct_ones(docs, texts, no_docs):
     assert quality_rules.judge_documents(no_docs).count() == 0
 
 
+def test_quality_verdicts_do_not_depend_on_corpus_size(spark):
+    # Made-up numbers of texts for each pattern of votes: most are clean, some have one defect.
+    counts = [([0, 0, 0, 0, 0, 0, 1], 835), ([-1, 0, 0, 0, 0, 0, 1], 34), ([0, -1, -1, -1, 0, 0, 0], 21),
+              ([0, -1, 0, 0, 0, 0, -1], 7)]
+    patterns = spark.createDataFrame(counts, "votes ARRAY<INT>, n INT")
+    for times in (1, 10, 1000):
+        voted = patterns.select("votes", F.explode(F.sequence(F.lit(1), F.col("n") * times))).select("votes")
+        good = quality_rules.posterior(quality_rules.estimate_accuracies(voted)) >= 0.5
+        assert [r.good for r in patterns.orderBy(F.desc("n")).select(good.alias("good")).collect()] == [
+            True, False, False, False], times
+
+
 def test_classifier_on_held_out_labels(spark, data_dir, docs, no_docs):
     source = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "labels.parquet"))

@@ -41,9 +41,10 @@ RULES = {
     "sameness": (0.7, 0.85),
 }
 VOTES = (-1, 1)
-# What is believed of a vote at first, and how many texts that belief weighs.
+# What is believed of a vote at first, and the share that this keeps in every
+# estimate.  A fixed number of texts instead would fade in a large corpus.
 FIRST_ACCURACY = {-1: 0.85, 1: 0.6}
-BELIEF = 50
+BELIEF = 0.5
 HIGHEST_ACCURACY = 0.98
 MAX_ROUNDS = 30
 
@@ -121,7 +122,8 @@ def posterior(accuracies: list[dict[int, float]]) -> Column:
 def estimate_accuracies(voted: DataFrame) -> list[dict[int, float]]:
     """How often each rule is right when it votes for a text, and when it votes against one.
 
-    Votes are taken to be no worse than a guess.
+    Votes are taken to be no worse than a guess.  Only the mix of votes counts,
+    not the number of texts.
     """
     patterns = stored(voted.groupBy("votes").count(), "vote-patterns")
     accuracies = [dict(FIRST_ACCURACY) for _ in RULES]
@@ -131,8 +133,9 @@ def estimate_accuracies(voted: DataFrame) -> list[dict[int, float]]:
             F.coalesce(F.sum(F.when(F.col("votes")[i] == v, F.col("count") * weight)), F.lit(0.0)).alias(f"{name}_{i}_{v}")
             for i in range(len(RULES)) for v in VOTES
             for name, weight in (("right", agreeing[v]), ("cast", F.lit(1.0)))]).first()
-        updated = [{v: min(HIGHEST_ACCURACY, max(0.5, (sums[f"right_{i}_{v}"] + BELIEF * FIRST_ACCURACY[v])
-                                                 / (sums[f"cast_{i}_{v}"] + BELIEF))) for v in VOTES}
+        updated = [{v: min(HIGHEST_ACCURACY, max(0.5, BELIEF * FIRST_ACCURACY[v] + (1 - BELIEF)
+                                                 * sums[f"right_{i}_{v}"] / sums[f"cast_{i}_{v}"]))
+                    if sums[f"cast_{i}_{v}"] else FIRST_ACCURACY[v] for v in VOTES}
                    for i in range(len(RULES))]
         moved = max(abs(a[v] - b[v]) for a, b in zip(updated, accuracies) for v in VOTES)
         accuracies = updated
