@@ -264,3 +264,16 @@ def test_page_text(spark):
     assert rows[3].text == "Title 3\nBody 3 & more\nSecond 3 line" and rows[3].n_chars == len(rows[3].text)
     assert rows[90].text == rows[91].text == "" and rows[92].text == "Only <this>"
     assert len(rows) == len(pages)
+
+
+def test_page_text_of_small_sites(spark):
+    # Made-up sites of three, two and one different pages; the last holds copies only.
+    def page(i: int) -> str:
+        return f"<body><div class=post><p>Story {i}</div><div class=x1>The same words everywhere</div>"
+
+    pages = [(10 * site + i, f"http://site{site}.example/{i}", page(i if site > 1 else 0))
+             for site, n in ((3, 3), (2, 2), (1, 2)) for i in range(n)]
+    rows = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")).collect()}
+    both = "Story 0\nThe same words everywhere"
+    assert rows == {30: "Story 0", 31: "Story 1", 32: "Story 2", 20: "Story 0", 21: "Story 1", 10: both, 11: both}

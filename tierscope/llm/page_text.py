@@ -48,8 +48,6 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "t
         "option": ("option",)}
 HOLDERS = {"ul", "ol", "dl", "table", "tbody", "thead", "select"}
 
-MIN_PAGES = 10
-MIN_ENTROPY = 1.0
 LEAST_IMPORTANCE = 0.1
 
 
@@ -153,7 +151,11 @@ def _styles(html: pd.Series) -> pd.Series:
 
 
 def unimportant_styles(pages: DataFrame) -> DataFrame:
-    """``host`` and ``path`` of the nodes that show much the same on all pages of a site."""
+    """``host`` and ``path`` of the nodes that show much the same on all pages of a site.
+
+    Two pages that differ are enough to tell; from one page, or copies of it,
+    nothing can be told.
+    """
     styles = F.pandas_udf(_styles, "array<struct<path: string, content: bigint, make_up: bigint, page: bigint>>")
     nodes = pages.select("host", F.inline(styles("html")))
     shown = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value"))
@@ -161,10 +163,9 @@ def unimportant_styles(pages: DataFrame) -> DataFrame:
     counts = nodes.select("host", "path", F.inline(shown)).groupBy("host", "path", "kind", "value").count()
     n = F.col("count")
     entropies = counts.groupBy("host", "path").pivot("kind", ["content", "make_up", "page"]).agg(
-        F.sum(n).alias("n"), (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("entropy"))
+        F.count("value").alias("kinds"), (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("entropy"))
     importance = F.greatest("content_entropy", "make_up_entropy") / F.col("page_entropy")
-    return entropies.where((F.col("page_n") >= MIN_PAGES) & (F.col("page_entropy") >= MIN_ENTROPY)
-                           & (importance < LEAST_IMPORTANCE)).select("host", "path")
+    return entropies.where((F.col("page_kinds") > 1) & (importance < LEAST_IMPORTANCE)).select("host", "path")
 
 
 def _main_text(html: pd.Series, removed: pd.Series) -> pd.Series:
