@@ -7,6 +7,8 @@ shortens.  The word that arrives first, with its quantised weight, is the
 sample.  Two texts agree on a sample with a probability equal to their
 generalised Jaccard similarity, sum(min weight) / sum(max weight), so the
 share of equal samples estimates it.
+With 32 samples, about one estimate in five is off by more than 0.1 where the
+similarity is 0.6 to 0.8; with 64 samples, fewer than one in ten.
 
 Everything runs as DataFrame expressions: words are counted inside the row,
 and the first arrivals are plain minima of 64-bit integers.
