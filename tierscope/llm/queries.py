@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierscope.llm import (classifier, fingerprints, mixing, near_duplicates, packing, page_text, quality_rules,
-                           secrets, token_counts, token_files)
+from tierscope.llm import (classifier, fingerprints, lexical_search, mixing, near_duplicates, nearest_vectors, packing,
+                           page_text, quality_rules, secrets, token_alignment, token_counts, token_files)
 from tierscope.llm.tables import read_table
 
 
@@ -57,3 +58,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     return page_text.main_text(read_table(spark, folder, "pages"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that score highest for each benchmark item."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document."""
+    return token_alignment.align_documents(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors nearest to every fiftieth one, searched among all."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
