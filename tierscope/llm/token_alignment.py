@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,10 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.llm.encoding import BYTE_LETTERS, CUT, WIDE, default_tokenizer, text_encoder
+from tierscope.llm.encoding import BYTE_LETTERS, CUT, PLAIN, WIDE, default_tokenizer, text_encoder
 from tierscope.llm.tables import stored
 
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 400_000
+# A letter with an ASCII mark behind it.
+WORD_AND_MARK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ][!-&(-/:-@\[-`{-~]")
+# Links of a group that are listed as they come; those of larger groups are counted first.
+FEW = 64
 # Distinct links of documents, summed over the documents of a block.
 LINKS_AT_ONCE = 6_000_000
 NO_ID = -(2**63)
@@ -57,42 +63,76 @@ class PieceAlignments(dict):
 
     Both tokenizers start a new token at a single space between two characters
     that are not white space, so groups end there and each distinct piece
-    needs aligning only once.  A value is None if the tokens of either side
-    don't spell the piece, else its numbers of tokens, groups and links, the
-    groups as text, and the distinct links with their times.
+    needs aligning only once.  The same holds between a word and the marks
+    behind it, unless the piece vocabulary joins letters and marks.
+
+    A value is None if the tokens of either side don't spell the piece, else
+    its numbers of tokens, groups and links, the groups as text, and links
+    with their times.  Pieces not met for a while are forgotten.
     """
 
     def __init__(self, tokenizer: str, pieces: str) -> None:
         import sentencepiece
 
         super().__init__()
+        self.older, self.marks = {}, {}
         self.encoder = text_encoder(tokenizer)
         letter_bytes = {chr(letter): byte for byte, letter in BYTE_LETTERS.items()}
         self.bytes_a = {i: bytes(letter_bytes.get(x, ord(x) & 255) for x in token)
                         for token, i in self.encoder.ids.tokenizer.get_vocab().items()}
         self.model = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        written = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.model.id_to_piece, range(self.model.vocab_size())))]
+                        for i, p in enumerate(written)]
+        self.marks_apart = not any(WORD_AND_MARK.search(p) for i, p in enumerate(written)
+                                   if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i)))
 
     def __missing__(self, piece: str) -> tuple | None:
-        a = np.frombuffer(self.encoder.encode(" " + piece), "<u4").tolist()
-        b = self.model.encode(piece)  # this side adds the space itself
+        found = self.older.get(piece, piece)
+        if found is piece:
+            plain = None if piece.startswith(" ") or not self.marks_apart else PLAIN.fullmatch(piece)
+            if plain and plain[2]:
+                word, marks = self[plain[1]], self._marks(plain[2])
+                found = word and marks and (*map(sum, zip(word[:4], marks[:4])), f"{word[4]};{marks[4]}",
+                                            word[5] + marks[5], word[6] + marks[6])
+            else:
+                ids = self.encoder.encode(" " + piece) if piece.startswith(" ") else self.encoder.ids[piece]
+                found = self._aligned(ids, self.model.encode(piece), " " + piece)  # this model adds the space itself
+        if len(self) >= MOST_REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = found
+        return found
+
+    def _marks(self, marks: str) -> tuple | None:
+        """The alignment of marks right behind a word."""
+        if marks not in self.marks:
+            ids = self.model.encode("a" + marks)[len(self.model.encode("a")):]
+            found = self._aligned(self.encoder.encode(marks), ids, marks)
+            if len(self.marks) >= MOST_REMEMBERED // 10:
+                return found
+            self.marks[marks] = found
+        return self.marks[marks]
+
+    def _aligned(self, a: bytes, b: list[int], text: str) -> tuple | None:
+        a = memoryview(a).cast("I").tolist()
         spelt_a, spelt_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        found = None
-        if b"".join(spelt_a) == b"".join(spelt_b) == (" " + piece).encode():
-            groups = aligned_groups(a, b, [*map(len, spelt_a)], [*map(len, spelt_b)])
-            links = Counter()
-            for own, other in groups:
+        if not b"".join(spelt_a) == b"".join(spelt_b) == text.encode():
+            return None
+        groups = aligned_groups(a, b, [*map(len, spelt_a)], [*map(len, spelt_b)])
+        links, times, n_links = array("q"), array("q"), 0
+        for own, other in groups:
+            n_links += len(own) * len(other)
+            if len(own) * len(other) <= FEW:
+                links.extend([i << SECOND_BITS | j for i in own for j in other])
+                times.extend([1] * (len(own) * len(other)))
+            else:
                 others = Counter(other).items()
                 for i, n in Counter(own).items():
-                    for j, m in others:
-                        links[i << SECOND_BITS | j] += n * m
-            text = ";".join(f"{','.join(map(str, own))}|{','.join(map(str, other))}" for own, other in groups)
-            found = (len(a), len(b), len(groups), sum(links.values()), text,
-                     np.array([*links.keys()], np.int64).tobytes(), np.array([*links.values()], np.int64).tobytes())
-        if len(self) < MOST_REMEMBERED:
-            self[piece] = found
-        return found
+                    links.extend([i << SECOND_BITS | j for j, _ in others])
+                    times.extend([n * m for _, m in others])
+        written = ";".join([f"{','.join(map(str, own))}|{','.join(map(str, other))}" for own, other in groups])
+        return len(a), len(b), len(groups), n_links, written, links.tobytes(), times.tobytes()
 
 
 @lru_cache(maxsize=1)
