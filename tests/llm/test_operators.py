@@ -55,6 +55,12 @@ def test_fingerprint_likeness_estimates_weighted_jaccard(spark):
     assert same == pytest.approx(sum((a & b).values()) / sum((a | b).values()), abs=0.2)
 
 
+def test_filter_keeps_all_wanted_texts_and_few_others(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("node"))
+    kept = {r.id for r in near_duplicates.possibly_among(rows, rows.where("id % 10 = 0")).collect()}
+    assert kept >= set(range(0, 20_000, 10)) and len(kept) < 2_010
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
     def grams(text: str) -> set:
         words = text.split()

@@ -36,6 +36,8 @@ TOLERANCE = 1e-6
 # Texts in a cell: two blocks of at most about this many.
 BLOCK = 400
 WORDS_REMEMBERED = 500_000
+# Bits, 64 to a row, of the filter that keeps most texts out of a shuffle: at most half a million rows.
+FILTER_BITS = 1 << 25
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -220,6 +222,19 @@ def signatures(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInPandas(sign, "node BIGINT, bands ARRAY<BIGINT>, data BINARY")
 
 
+def possibly_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``node`` may be in ``wanted``; few others pass.
+
+    Every task gets a filter of fixed size, so only the texts that pass need
+    shuffling.  With very many wanted nodes it lets more pass, and loses none.
+    """
+    bit = F.pmod("node", F.lit(FILTER_BITS))
+    word, mask = F.shiftright(bit, 6), F.expr(f"shiftleft(1L, CAST(pmod(node, {FILTER_BITS}) % 64 AS INT))")
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    found = texts.join(F.broadcast(words), word == F.col("filter_word"))
+    return found.where(F.col("filter_bits").bitwiseAND(mask) != 0).select(*texts.columns)
+
+
 def _shingle_sets(texts: DataFrame) -> DataFrame:
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles()
@@ -246,7 +261,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = signed.select("node", "data", F.lit(1).cast("long").alias("copies"))
     likely = compare_cells(signed.select("node", F.explode("bands").alias("band")), "band", sketches, exact=False)
     clusters = stored(components(stored(likely.select("a", "b").distinct(), "likely")).join(classes, "node"), "clusters")
-    held = texts.withColumnRenamed("node", "text_node").join(
+    held = possibly_among(texts, clusters).withColumnRenamed("node", "text_node").join(
         clusters, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_node") == F.col("node")))
     sets = _shingle_sets(held.select("node", "copies", "text")).dropDuplicates(["node"])
     verified = stored(compare_cells(clusters.select("node", "root"), "root", sets, exact=True), "verified")
