@@ -24,10 +24,12 @@ PLAIN = [
     "top_states", "loyalty_split", "loyalty_split_by_orders", "region_sales_density",
     "unmapped_state_revenue", "macro_region_share", "build_stage_counts", "cleaning_rejects",
     "orphan_payments", "unpaid_orders", "unknown_customer_orders", "stringify_columns",
+    "cohort_retention", "revenue_by_city",
 ]
 SEGMENTED = [
     "kmeans_fit_exact", "elbow_curve", "kmeans_assign", "revenue_by_tier", "tier_impact",
     "tier_loyalty_share", "tier_profile", "cluster_sample", "localize_labels", "insight_figures",
+    "first_time_buyer_followup",
 ]
 
 

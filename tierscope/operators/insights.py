@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.functions.labels import ONE_TIME, loyalty_status
+from tierscope.functions.labels import ONE_TIME, loyalty_status, tier_name
 from tierscope.functions.money import revenue, share
 
 PERSON = "customer_unique_id"
@@ -130,3 +130,40 @@ def insight_figures(loyalty_by_tier: DataFrame, region_share: DataFrame, impact:
         F.max("t1_customers").alias("tier1_customer_share"),
         F.max("t1_revenue").alias("tier1_revenue_share"),
     )
+
+
+def cohort_retention(base: DataFrame) -> DataFrame:
+    """How many persons of each month's new ones buy in that and later months.
+
+    A person's cohort is the month of their first purchase.  ``month_offset``
+    counts the months since, ``share`` is of all persons of the cohort.
+    Purchases shrink to one row per person and month before anything else.
+    """
+    month = F.trunc(F.col("order_purchase_ts").cast("date"), "month")
+    months = base.where(F.col(PERSON).isNotNull()).select(PERSON, month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy(PERSON))
+    offset = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    persons = months.withColumn("cohort_month", first).groupBy(
+        "cohort_month", offset.cast("int").alias("month_offset")).agg(F.count("*").alias("persons"))
+    cohort = F.max("persons").over(Window.partitionBy("cohort_month"))  # all of them buy in the first month
+    return persons.withColumn("share", F.col("persons") / cohort)
+
+
+def first_time_buyers(base: DataFrame, labelled_persons: DataFrame, tier: str = "Tier 3") -> DataFrame:
+    """The one purchase of each person of ``tier`` who has a single base row."""
+    buyers = labelled_persons.where(
+        F.col(PERSON).isNotNull() & (F.col("name") == tier)
+        & (loyalty_status("total_transaction_customer") == ONE_TIME)).select(PERSON)
+    return base.join(buyers, PERSON).select(PERSON, "customer_id", "order_id", "order_purchase_ts")
+
+
+def tier_transitions(old_rows: DataFrame, new_rows: DataFrame, old_k: int = 3, new_k: int = 3) -> DataFrame:
+    """Persons whose tier differs between two labelled fact tables, with both tier names.
+
+    Persons that only one of the tables has are left out.
+    """
+    def tiers(rows: DataFrame, k: int, name: str) -> DataFrame:
+        return rows.where(F.col(PERSON).isNotNull()).select(PERSON, tier_name("cluster", k).alias(name)).distinct()
+
+    both = tiers(old_rows, old_k, "old_tier").join(tiers(new_rows, new_k, "new_tier"), PERSON)
+    return both.where(F.col("old_tier") != F.col("new_tier"))

@@ -19,6 +19,7 @@ from tierscope.functions.labels import (
     tier_name,
 )
 from tierscope.functions.money import revenue, total_or_zero
+from tierscope.functions.text import plain_code, plain_name
 from tierscope.operators.kmeans import Segments
 
 PERSON = "customer_unique_id"
@@ -116,6 +117,17 @@ def top_states(state_revenue: DataFrame, n: int = 5) -> DataFrame:
                           "customer_state", "value")
 
 
+def revenue_by_city(base: DataFrame) -> DataFrame:
+    """Exact revenue per city and state after a clean-up of both names.
+
+    Case, accents and white space don't tell cities apart.  Amounts are summed
+    per spelling first, so only one row for each of them is cleaned.
+    """
+    spellings = base.groupBy("customer_city", "customer_state").agg(F.sum("payment_value").alias("value"))
+    return spellings.groupBy(plain_name("customer_city").alias("city"), plain_code("customer_state").alias("state")).agg(
+        revenue("value").alias("value"))
+
+
 # --- persons, tiers and loyalty -----------------------------------------------
 
 def label_persons(persons: DataFrame, segments: Segments | None,

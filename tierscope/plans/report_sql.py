@@ -373,3 +373,29 @@ SELECT (SELECT CASE WHEN COUNT(*) = 0 THEN NULL
        (SELECT cs FROM tier1) AS tier1_customer_share,
        (SELECT rs FROM tier1) AS tier1_revenue_share
 """
+
+COHORT_RETENTION = BASE_CTES + """
+, months AS (
+  SELECT DISTINCT customer_unique_id AS person, date_trunc('month', order_purchase_ts) AS month
+  FROM base WHERE customer_unique_id IS NOT NULL
+),
+cohorts AS (SELECT person, MIN(month) AS cohort_month, COUNT(*) AS n FROM months GROUP BY person),
+sizes AS (SELECT cohort_month, COUNT(*) AS size FROM cohorts GROUP BY cohort_month)
+SELECT CAST(c.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS month_offset,
+       COUNT(*) AS persons, COUNT(*) / ANY_VALUE(s.size) AS share
+FROM months m JOIN cohorts c ON m.person = c.person JOIN sizes s ON c.cohort_month = s.cohort_month
+GROUP BY 1, 2
+"""
+
+REVENUE_BY_CITY = BASE_CTES + """
+SELECT trim(regexp_replace(lower(strip_accents(customer_city)), '\\s+', ' ', 'g')) AS city,
+       upper(trim(customer_state)) AS state, CAST(SUM(payment_value) AS DOUBLE) AS value
+FROM base GROUP BY 1, 2
+"""
+
+FIRST_TIME_BUYER_FOLLOWUP = SEGMENTED + """
+SELECT b.customer_unique_id, b.customer_id, b.order_id, b.order_purchase_ts
+FROM base b JOIN labelled l ON b.customer_unique_id = l.person
+WHERE l.name = 'Tier 3' AND l.n = 1
+"""

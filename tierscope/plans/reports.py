@@ -9,7 +9,6 @@ notebook calls; the operators they compose live in :mod:`tierscope.operators`.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +43,13 @@ PERSON_COLUMNS = (PERSON, "payment_value")
 
 
 def fitted_segments(persons: DataFrame, method: str = "exact", k: int = 3, seed: int = 42) -> Segments | None:
-    """Fit on the known persons' weighted points, persisted only while fitting."""
-    points = kmeans.person_points(persons.where(F.col(PERSON).isNotNull()))
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kmeans.fit_segments(points, k=k, method=method, seed=seed)
-    finally:
-        points.unpersist()
+    """Fit on the known persons' weighted points.
+
+    The points are checkpointed, which leaves them in as few partitions as
+    they need; a cache would keep all shuffle partitions for every round.
+    """
+    points = checkpointed(kmeans.person_points(persons.where(F.col(PERSON).isNotNull())))
+    return kmeans.fit_segments(points, k=k, method=method, seed=seed)
 
 
 def person_table(rows: DataFrame) -> DataFrame:
@@ -232,6 +231,16 @@ def revenue_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.revenue_by_payment_type(base(spark, source_dir, "order_id", "payment_type", "payment_value"))
 
 
+def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per city and state, all spellings of a city counted together."""
+    return metrics.revenue_by_city(base(spark, source_dir, "customer_city", "customer_state", "payment_value"))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first purchase: how many of its persons buy in each later month."""
+    return insights.cohort_retention(base(spark, source_dir, PERSON, "order_purchase_ts"))
+
+
 def top_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five states with the most revenue, ranked; ties by state, null last."""
     return metrics.top_states(metrics.revenue_by_state(base(spark, source_dir, *STATE_COLUMNS)))
@@ -302,11 +311,7 @@ def kmeans_assign(spark: SparkSession, source_dir: str) -> DataFrame:
 def elbow_rows(spark: SparkSession, source_dir: str) -> list[tuple[int, float]]:
     """(k, inertia) of the exact segments for k = 1..5."""
     persons = person_table(base(spark, source_dir, *PERSON_COLUMNS)).where(F.col(PERSON).isNotNull())
-    points = kmeans.person_points(persons).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kmeans.elbow_rows(points, range(1, 6))
-    finally:
-        points.unpersist()
+    return kmeans.elbow_rows(checkpointed(kmeans.person_points(persons)), range(1, 6))
 
 
 def elbow_curve(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,6 +339,13 @@ def tier_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.tier_profile(labelled_persons(spark, source_dir))
 
 
+def first_time_buyer_followup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one-time buyers of the lowest segment, with their only purchase."""
+    rows, persons, segments = segmented(spark, source_dir, "customer_id", "order_id", "order_purchase_ts",
+                                        *PERSON_COLUMNS)
+    return insights.first_time_buyers(rows, metrics.label_persons(persons, segments))
+
+
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: the three totals plus the tier revenue and loyalty lists."""
     _, persons, segments = segmented(spark, source_dir)

@@ -5,7 +5,11 @@ one Spark job.  Spark's committer drops ``_SUCCESS`` into a version only
 after every task has committed, and readers take the newest version that has
 it.  So a job stopped halfway leaves an incomplete version that no reader
 sees, a rerun simply writes a newer one, and readers never see a mix of two
-writes.  Older versions are kept; expiring them is left to the table's owner.
+writes.
+
+The newest few versions stay readable, for comparisons and for readers that
+are still busy with one.  A writer removes older versions that it wrote itself
+in the same run; those of earlier runs are left to the table's owner.
 """
 
 from __future__ import annotations
@@ -17,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "version-"
 SUCCESS_MARKER = "_SUCCESS"
+KEPT_VERSIONS = 3
+# Versions that this process wrote and has not removed.
+_own_versions: set[str] = set()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,21 +38,29 @@ def new_version_path(path: str) -> str:
     return f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new complete version of the table at ``path``."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, keep: int = KEPT_VERSIONS) -> str:
+    """Write ``df`` as a new complete version of the table at ``path``.
+
+    Of the versions written in this run, those older than the newest ``keep``
+    complete ones are removed afterwards.
+    """
     target = new_version_path(path)
     writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    _own_versions.add(target)
+    for old in _own_versions.intersection(table_versions(df.sparkSession, path)[:-max(1, keep)]):
+        remove_own_folder(df.sparkSession, old)
+        _own_versions.discard(old)
     return target
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Path of the newest complete version of the table, or None."""
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the complete versions of the table, oldest first."""
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
     complete = []
     for status in fs.listStatus(hpath):
@@ -53,17 +68,20 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
                 complete.append(name)
-    if not complete:
-        return None
-    return f"{path.rstrip('/')}/{max(complete)}"
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(complete)]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Path of the newest complete version of the table, or None."""
+    return max(table_versions(spark, path), default=None)
 
 
-def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest complete version of the table at ``path``."""
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no complete table version under {path}")
-    return spark.read.parquet(version)
+def open_table(spark: SparkSession, path: str, earlier: int = 0) -> DataFrame:
+    """Read the newest complete version of the table at ``path``, or one so many versions ``earlier``."""
+    versions = table_versions(spark, path)
+    if len(versions) <= earlier:
+        raise FileNotFoundError(f"{path} has {len(versions)} complete versions; {earlier + 1} are needed")
+    return spark.read.parquet(versions[-1 - earlier])
 
 
 def open_base(spark: SparkSession, path: str, view: str = "analytics_base") -> DataFrame:
