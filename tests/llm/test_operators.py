@@ -283,3 +283,28 @@ def test_page_text_of_small_sites(spark):
         spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")).collect()}
     both = "Story 0\nThe same words everywhere"
     assert rows == {30: "Story 0", 31: "Story 1", 32: "Story 2", 20: "Story 0", 21: "Story 1", 10: both, 11: both}
+
+
+def test_article_text_stays(spark):
+    # Made-up pages: near copies, a quotation that two articles share, and a page within one form.
+    pages = [(i, f"http://near.example/{i}", f"<body><article><h1>Title {i}</h1><p>The same story</article>") for i in range(2)]
+    pages += [(100 + i, f"http://large.example/{i}", f"<body><div class=post><h1>Title {i}</h1><p>Story {i}"
+               + ("<blockquote>To be quoted</blockquote>" if i < 2 else "") + "</div><div class=claim>Best site</div>")
+              for i in range(40)]
+    pages += [(200, "http://form.example/", "<body><form id=all><nav>Menu</nav><h1>News</h1><p>Something happened"
+               "<label>Search</label><input></form><p>Bye")]
+    pages += [(201, "http://form.example/2", "<body><h1>More news</h1><form>Your mail <input></form>")]
+    rows = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")).collect()}
+    assert [rows[i] for i in range(2)] == ["Title 0\nThe same story", "Title 1\nThe same story"]
+    assert rows[100] == "Title 0\nStory 0\nTo be quoted" and rows[139] == "Title 39\nStory 39"
+    assert rows[200] == "News\nSomething happened\nBye" and rows[201] == "More news"
+
+
+def test_every_tenth_of_the_mix_holds_the_sources_by_weight(spark):
+    rows = [(i, "w " * (5 + i % 7), "en", "small" if i < 150 else "large", None) for i in range(3000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"))
+    shown = Counter((r.source, min(9, int(10 * r.mix_position))) for r in mixed.collect())
+    for source in ("small", "large"):
+        total = sum(n for (s, _), n in shown.items() if s == source)
+        assert all(abs(shown[source, tenth] - total / 10) < 0.04 * total for tenth in range(10)), shown

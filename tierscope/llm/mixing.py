@@ -103,15 +103,17 @@ def mix(docs: DataFrame, budget: int | None = None, target_entropy: float | None
         blocks.join(F.broadcast(sources), F.col("mix_source").eqNullSafe(F.col("source"))).drop("source")
         .withColumn("last_pass", F.greatest(F.ceil(F.col("passes") - 1e-9), F.lit(1)).cast("int") - 1)
         .withColumn("pass", F.explode(F.sequence(F.lit(0), "last_pass")))
-        .select("*", before.alias("before"), (F.row_number().over(order) - 1).alias("place"))
+        .withColumn("before", before)
         .where(F.col("before") < (F.col("passes") - F.col("pass") - 1e-9) * F.col("source_tokens"))
         .select(F.col("mix_source").alias("plan_source"), F.col("mix_block").alias("plan_block"),
-                "pass", "place", "passes")
+                "pass", "passes", (F.col("before") / F.col("source_tokens")).alias("start"),
+                (F.col("tokens") / F.col("source_tokens")).alias("length"))
     )
     rows = BLOCKS * sum(math.ceil(p) for p in passes.values())
     plan = F.broadcast(plan) if rows <= BROADCAST_ROWS else plan
     within = F.pmod(F.xxhash64("doc.doc_id", "pass", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    position = (F.col("pass") + (F.col("place") + within) / BLOCKS) / F.col("passes")
+    # The share of its budget that the source has spent by then, so all sources spend theirs at the same pace.
+    position = (F.col("pass") + F.col("start") + within * F.col("length")) / F.col("passes")
     return (
         dealt.join(plan, F.col("mix_source").eqNullSafe(F.col("plan_source"))
                    & (F.col("mix_block") == F.col("plan_block")))

@@ -34,7 +34,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 # Elements that are no part of an article wherever they stand.
-OTHER = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object"} | RAW
+OTHER = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", "svg", "canvas", "object"} | RAW
 # Words in a class, id or role that name something other than the article.
 OTHER_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter
@@ -58,17 +58,18 @@ class Element:
     other: bool
     article: bool
     inline: bool
+    form: bool = False
 
 
 def _open(tag: str, rest: str, above: Element) -> Element:
     names = " ".join("".join(m) for m in NAMES.findall(rest)).lower() if "=" in rest else ""
     words = set(re.split(r"[^a-z]+", names)) if names and tag not in ("html", "body") else set()
-    other = tag in OTHER or bool(words & OTHER_NAMES) or (
+    other = tag in OTHER or tag == "label" and above.form or bool(words & OTHER_NAMES) or (
         not above.article and (tag == "header" or bool(words & OUTER_NAMES)))
     label = ".".join([tag, *sorted(re.sub(r"\d+", "0", names).split())])
     inline = tag in INLINE and not other
     return Element(tag, above.path if inline else f"{above.path}/{label}", above.other or other,
-                   above.article or tag in ARTICLE, inline)
+                   above.article or tag in ARTICLE, inline, above.form or tag == "form")
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
@@ -76,7 +77,9 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
 
     Broken markup is read as browsers do: open paragraphs, items and cells end
     where the next one begins, and stray end tags are skipped.  If the page
-    marks an article, only that is returned.
+    marks an article, only that is returned, without style paths: no rule of
+    the site removes parts of it.  Forms are left out, but for one that holds
+    most of the text, as some web frameworks wrap whole pages in a form.
     """
     html, blocks, parts, at = html or "", [], [], 0
     stack = [Element("", "", False, False, False)]
@@ -84,7 +87,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((stack[-1].article, stack[-1].path, text))
+            blocks.append((stack[-1].article, stack[-1].form, stack[-1].path, text))
         parts.clear()
 
     while at < len(html):
@@ -128,8 +131,10 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
                 flush()
             stack.append(element)
     flush()
-    marked = any(article for article, _, _ in blocks)
-    return [(path, text) for article, path, text in blocks if article or not marked]
+    marked = any(article for article, *_ in blocks)
+    blocks = [("" if article else path, text, form) for article, form, path, text in blocks if article or not marked]
+    wrapped = sum(len(text) if form else -len(text) for _, text, form in blocks) > 0
+    return [(path, text) for path, text, form in blocks if wrapped or not form]
 
 
 def host_of(url: str) -> F.Column:
@@ -154,7 +159,8 @@ def unimportant_styles(pages: DataFrame) -> DataFrame:
     """``host`` and ``path`` of the nodes that show much the same on all pages of a site.
 
     Two pages that differ are enough to tell; from one page, or copies of it,
-    nothing can be told.
+    nothing can be told.  A node on fewer than half of the pages is no part of
+    the template, even if it is the same on each of them.
     """
     styles = F.pandas_udf(_styles, "array<struct<path: string, content: bigint, make_up: bigint, page: bigint>>")
     nodes = pages.select("host", F.inline(styles("html")))
@@ -165,7 +171,9 @@ def unimportant_styles(pages: DataFrame) -> DataFrame:
     entropies = counts.groupBy("host", "path").pivot("kind", ["content", "make_up", "page"]).agg(
         F.count("value").alias("kinds"), (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("entropy"))
     importance = F.greatest("content_entropy", "make_up_entropy") / F.col("page_entropy")
-    return entropies.where((F.col("page_kinds") > 1) & (importance < LEAST_IMPORTANCE)).select("host", "path")
+    sites = nodes.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("site_pages"))
+    return entropies.where((F.col("path") != "") & (F.col("page_kinds") > 1) & (importance < LEAST_IMPORTANCE)).join(
+        sites, "host").where(2 * F.col("page_kinds") >= F.col("site_pages")).select("host", "path")
 
 
 def _main_text(html: pd.Series, removed: pd.Series) -> pd.Series:

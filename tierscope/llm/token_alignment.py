@@ -19,7 +19,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pandas as pd
@@ -49,13 +49,10 @@ def default_pieces() -> str:
 
 def aligned_groups(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> list[tuple[list[int], list[int]]]:
     """The ids of both sides in each group, from the ids and the sizes of their tokens in bytes."""
-    ends_a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
-    groups, from_a, from_b = [], 0, 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        groups.append((a[from_a:ends_a[end]], b[from_b:ends_b[end]]))
-        from_a, from_b = ends_a[end], ends_b[end]
-    return groups
+    ends_a, ends_b = dict(zip(accumulate(sizes_a), count(1))), dict(zip(accumulate(sizes_b), count(1)))
+    common = sorted(ends_a.keys() & ends_b.keys())
+    cuts_a, cuts_b = [0, *map(ends_a.get, common)], [0, *map(ends_b.get, common)]
+    return [(a[i:j], b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
 
 
 class PieceAlignments(dict):
@@ -115,7 +112,7 @@ class PieceAlignments(dict):
         return self.marks[marks]
 
     def _aligned(self, a: bytes, b: list[int], text: str) -> tuple | None:
-        a = memoryview(a).cast("I").tolist()
+        a = array("I", a).tolist()
         spelt_a, spelt_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if not b"".join(spelt_a) == b"".join(spelt_b) == text.encode():
             return None
