@@ -163,7 +163,7 @@ def unimportant_styles(pages: DataFrame) -> DataFrame:
     the template, even if it is the same on each of them.
     """
     styles = F.pandas_udf(_styles, "array<struct<path: string, content: bigint, make_up: bigint, page: bigint>>")
-    nodes = pages.select("host", F.inline(styles("html")))
+    nodes = stored(pages.select("host", F.inline(styles("html"))), "style-nodes")
     shown = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value"))
                       for kind in ("content", "make_up", "page")])
     counts = nodes.select("host", "path", F.inline(shown)).groupBy("host", "path", "kind", "value").count()
