@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -55,6 +56,19 @@ def test_fingerprint_likeness_estimates_weighted_jaccard(spark):
     assert same == pytest.approx(sum((a & b).values()) / sum((a | b).values()), abs=0.2)
 
 
+def test_fingerprint_likeness_has_no_bias_for_many_distinct_words(spark):
+    # Every word of the first text of a pair occurs twice, every second one of them only once in the other text.
+    def text(words: str, halved: bool) -> str:
+        return f"concat_ws(' ', flatten(transform(sequence(1, {words}), i -> array_repeat(concat(k, '-', i), " + (
+            "1 + i % 2)))) AS right" if halved else "2)))) AS left")
+
+    pairs = spark.range(100).selectExpr("CAST(id AS STRING) AS k").selectExpr("k", text("3000", False), text("3000", True))
+    texts = pairs.selectExpr("k", "posexplode(array(left, right)) AS (side, text)")
+    prints = fingerprints.fingerprints(texts, ["k", "side"]).groupBy("k").pivot("side", [0, 1]).agg(F.first("samples"))
+    near = prints.agg(F.avg(fingerprints.likeness(F.col("0"), F.col("1")))).first()[0]
+    assert near == pytest.approx(0.75, abs=4 * math.sqrt(0.75 * 0.25 / (100 * fingerprints.SAMPLES)))
+
+
 def test_filter_keeps_all_wanted_texts_and_few_others(spark):
     rows = spark.range(20_000).select("id", F.xxhash64("id").alias("node"))
     kept = {r.id for r in near_duplicates.possibly_among(rows, rows.where("id % 10 = 0")).collect()}
@@ -118,14 +132,27 @@ def test_quality_counts_match_direct_ones(docs, texts, no_docs):
 
 def test_quality_verdicts_do_not_depend_on_corpus_size(spark):
     # Made-up numbers of texts for each pattern of votes: most are clean, some have one defect.
-    counts = [([0, 0, 0, 0, 0, 0, 1], 835), ([-1, 0, 0, 0, 0, 0, 1], 34), ([0, -1, -1, -1, 0, 0, 0], 21),
-              ([0, -1, 0, 0, 0, 0, -1], 7)]
+    counts = [([0, 0, 0, 0, 0, 0, 1, 1], 820), ([-1, 0, 0, 0, 0, 0, 1, -1], 34), ([0, -1, -1, -1, 0, 0, 0, 0], 21),
+              ([0, 0, 0, 0, -1, 0, 1, 1], 10), ([0, -1, 0, 0, 0, 0, -1, 1], 7)]
     patterns = spark.createDataFrame(counts, "votes ARRAY<INT>, n INT")
     for times in (1, 10, 1000):
         voted = patterns.select("votes", F.explode(F.sequence(F.lit(1), F.col("n") * times))).select("votes")
         good = quality_rules.posterior(quality_rules.estimate_accuracies(voted)) >= 0.5
         assert [r.good for r in patterns.orderBy(F.desc("n")).select(good.alias("good")).collect()] == [
-            True, False, False, False], times
+            True, False, False, True, False], times
+
+
+def test_quality_votes_are_weighed_not_all_required(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    judged = quality_rules.judge_documents(docs).where("not base_failed").join(labels, "doc_id", "left")
+    votes = quality_rules.with_votes(quality_rules.text_traits(docs)).select(
+        "doc_id", F.array_contains("votes", -1).alias("objected"))
+    counts = judged.join(votes, "doc_id").agg(
+        F.count_if(F.expr("kept and objected")), F.count_if(F.expr("not kept and quality = 1")),
+        F.count_if(F.expr("not kept and quality = 0")) / F.count_if(F.expr("quality = 0"))).first()
+    assert counts[0] > 0 and counts[1] == 0 and counts[2] > 0.98
 
 
 def test_classifier_on_held_out_labels(spark, data_dir, docs, no_docs):

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 SAMPLES = 32
 SAMPLE_BITS = 24
-# Sizes of the two tables of gamma quantiles that words draw from.
-RATE_BITS = 8
-ARRIVAL_BITS = 10
+# Words draw gamma values from two tables of quantiles.  Half of each table has
+# 2**bits equal steps; the other half divides the one step that decides which of
+# very many words comes first: the lowest arrivals and the highest rates.
+RATE_BITS = 7
+ARRIVAL_BITS = 9
 LOWEST_ID = -(2**63)
 # Ranges are named in the query plan, so their number is bounded; rows are not.
 MOST_RANGES = 10_000
@@ -42,11 +44,15 @@ def gamma_quantile(p: float) -> float:
     return x
 
 
-def _quantile_table(bits: int, value) -> Column:
-    """Quantiles at the centres of ``2**bits`` equal steps, as a constant array."""
+def quantiles(bits: int, refined: int) -> list[float]:
+    """Quantiles at the centres of ``2**bits`` equal steps, then of as many equal parts of step ``refined``."""
     steps = 1 << bits
-    values = ",".join(repr(value(gamma_quantile((i + 0.5) / steps))) for i in range(steps))
-    return F.split(F.lit(values), ",").cast("array<double>")
+    return ([gamma_quantile((i + 0.5) / steps) for i in range(steps)]
+            + [gamma_quantile((refined + (i + 0.5) / steps) / steps) for i in range(steps)])
+
+
+def _constant(values: list[float]) -> Column:
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
 
 
 def weighted_words(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -80,11 +86,16 @@ def _first_arrival(sample: int, rates: Column, arrivals: Column) -> Column:
     def bits(start: int, n: int) -> Column:
         return F.shiftrightunsigned(draw, start).bitwiseAND(F.lit((1 << n) - 1)).cast("int")
 
-    rate = rates[bits(0, RATE_BITS)]
-    shift = (F.shiftrightunsigned(draw, 26) + 0.5) * 2.0**-38
+    def drawn(table: Column, start: int, n: int, refined: int) -> Column:
+        step = bits(start, n)
+        return table[F.when(step == refined, bits(start + n, n) + (1 << n)).otherwise(step)]
+
+    rate = drawn(rates, 0, RATE_BITS, (1 << RATE_BITS) - 1)
+    arrival = drawn(arrivals, 2 * RATE_BITS, ARRIVAL_BITS, 0)
+    shift = (F.shiftrightunsigned(draw, 32) + 0.5) * 2.0**-32
     level = F.floor(F.col("log_weight") / rate + shift)
-    log_time = arrivals[bits(RATE_BITS, ARRIVAL_BITS)] - rate * (level - shift + 1)
-    tag = (draw + level).bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
+    log_time = arrival - rate * (level - shift + 1)
+    tag = (F.shiftrightunsigned(draw, 32) + level).bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
     return F.min(F.shiftleft((log_time * 2.0**20).cast("long"), SAMPLE_BITS).bitwiseOR(tag))
 
 
@@ -94,7 +105,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples:
     ``keys`` must tell rows apart; rows equal in all of them would be taken
     for one text.  Null texts count as empty, and all empty texts are alike.
     """
-    rates, arrivals = _quantile_table(RATE_BITS, lambda x: x), _quantile_table(ARRIVAL_BITS, math.log)
+    rates = _constant(quantiles(RATE_BITS, (1 << RATE_BITS) - 1))
+    arrivals = _constant([math.log(x) for x in quantiles(ARRIVAL_BITS, 0)])
     columns = [f"sample_{i}" for i in range(samples)]
     firsts = weighted_words(texts, keys, text).groupBy(*keys).agg(*[_first_arrival(i, rates, arrivals).alias(c) for i, c in enumerate(columns)])
     tag = F.lit((1 << SAMPLE_BITS) - 1)

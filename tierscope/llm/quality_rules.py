@@ -1,7 +1,8 @@
 """Quality rules that vote, weighed by how far they can be trusted.
 
 Each rule looks at one trait of a text and votes for it, against it, or
-abstains.  No rule has to be passed.  Expectation-maximisation estimates,
+abstains.  No rule has to be passed: a mild objection is outweighed by votes for
+the text.  Expectation-maximisation estimates,
 without labels, how often each rule's votes are right: texts are weighed by
 their probability of being good, votes by how far they agree with those
 weights, until both settle.  The votes then give every text a posterior
@@ -15,6 +16,7 @@ estimation starts.
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,28 +25,33 @@ from tierscope.llm.tables import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+CAPITALS = string.ascii_uppercase
+MARKS = string.punctuation + string.digits
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+# How often votes are believed to be right at first.  Clear defects are seldom
+# found in good texts; mild ones (a repeated heading, many figures) often are.
+CLEAR, MILD, IN_FAVOUR = 0.9, 0.6, 0.7
 # For each trait: the value up to which its rule votes for a text (None: never),
-# and the value from which it votes against.  Bad texts tend to have one defect
-# and no other, so lacking a defect is no reason to vote for a text.
+# the value from which it votes against, and how far that vote is believed.  Bad
+# texts tend to have one defect and no other, so only traits that differ
+# between good and bad texts in general can speak for a text.
 RULES = {
-    "symbols_per_word": (None, 0.3),
-    "repeat_share": (None, 0.3),
-    "capital_share": (None, 0.5),
-    "shouts_per_word": (None, 0.3),
-    "dup_line_share": (None, 0.5),
-    "word_length": (None, 20.0),
-    "sameness": (0.7, 0.85),
+    "symbols_per_word": (None, 0.1, CLEAR),
+    "repeat_share": (None, 0.15, MILD),
+    "capital_share": (None, 0.3, CLEAR),
+    "shouts_per_word": (None, 0.2, CLEAR),
+    "dup_line_share": (None, 0.2, MILD),
+    "word_length": (None, 12.0, CLEAR),
+    "sameness": (0.7, 0.85, CLEAR),
+    "mark_share": (0.08, 0.12, MILD),
 }
 VOTES = (-1, 1)
-# What is believed of a vote at first, and the share that this keeps in every
-# estimate.  A fixed number of texts instead would fade in a large corpus.
-FIRST_ACCURACY = {-1: 0.85, 1: 0.6}
-BELIEF = 0.5
+# The share that the first beliefs keep in every estimate.  A fixed number of
+# texts instead would fade in a large corpus.
+BELIEF = 0.7
 HIGHEST_ACCURACY = 0.98
 MAX_ROUNDS = 30
 
@@ -77,6 +84,7 @@ def text_traits(docs: DataFrame) -> DataFrame:
                 _occurrences(text, SYMBOLS).cast("long").alias("n_symbols"),
                 _occurrences(text, CAPITALS).cast("long").alias("n_capitals"),
                 _occurrences(text, "!").cast("long").alias("n_shouts"),
+                _occurrences(text, MARKS).cast("long").alias("n_marks"),
                 F.size("lines").cast("long").alias("n_lines"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                 F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"))
@@ -104,10 +112,11 @@ def with_votes(traits: DataFrame) -> DataFrame:
         "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "word_length": F.col("word_chars") / words,
         "sameness": 1 - F.col("n_distinct_words") / words,
+        "mark_share": F.col("n_marks") / F.greatest(F.col("word_chars"), F.lit(1)),
     }
     return traits.withColumn("votes", F.array(*[
         F.when(values[name] >= bad, -1).when(F.lit(good is not None) & (values[name] <= F.lit(good)), 1).otherwise(0)
-        for name, (good, bad) in RULES.items()]))
+        for name, (good, bad, _) in RULES.items()]))
 
 
 def posterior(accuracies: list[dict[int, float]]) -> Column:
@@ -126,16 +135,17 @@ def estimate_accuracies(voted: DataFrame) -> list[dict[int, float]]:
     not the number of texts.
     """
     patterns = stored(voted.groupBy("votes").count(), "vote-patterns")
-    accuracies = [dict(FIRST_ACCURACY) for _ in RULES]
+    first = [{-1: against, 1: IN_FAVOUR} for _, _, against in RULES.values()]
+    accuracies = first
     for _ in range(MAX_ROUNDS):
         agreeing = {1: F.col("good"), -1: 1 - F.col("good")}
         sums = patterns.withColumn("good", posterior(accuracies)).agg(*[
             F.coalesce(F.sum(F.when(F.col("votes")[i] == v, F.col("count") * weight)), F.lit(0.0)).alias(f"{name}_{i}_{v}")
             for i in range(len(RULES)) for v in VOTES
             for name, weight in (("right", agreeing[v]), ("cast", F.lit(1.0)))]).first()
-        updated = [{v: min(HIGHEST_ACCURACY, max(0.5, BELIEF * FIRST_ACCURACY[v] + (1 - BELIEF)
+        updated = [{v: min(HIGHEST_ACCURACY, max(0.5, BELIEF * first[i][v] + (1 - BELIEF)
                                                  * sums[f"right_{i}_{v}"] / sums[f"cast_{i}_{v}"]))
-                    if sums[f"cast_{i}_{v}"] else FIRST_ACCURACY[v] for v in VOTES}
+                    if sums[f"cast_{i}_{v}"] else first[i][v] for v in VOTES}
                    for i in range(len(RULES))]
         moved = max(abs(a[v] - b[v]) for a, b in zip(updated, accuracies) for v in VOTES)
         accuracies = updated
