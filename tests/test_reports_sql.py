@@ -29,7 +29,7 @@ PLAIN = [
 SEGMENTED = [
     "kmeans_fit_exact", "elbow_curve", "kmeans_assign", "revenue_by_tier", "tier_impact",
     "tier_loyalty_share", "tier_profile", "cluster_sample", "localize_labels", "insight_figures",
-    "first_time_buyer_followup",
+    "first_time_buyer_followup", "tier1_order_problems",
 ]
 
 

@@ -157,6 +157,34 @@ def first_time_buyers(base: DataFrame, labelled_persons: DataFrame, tier: str =
     return base.join(buyers, PERSON).select(PERSON, "customer_id", "order_id", "order_purchase_ts")
 
 
+def order_problems(purchases: DataFrame, unpaid: DataFrame, day: str) -> DataFrame:
+    """One row per order and problem, as seen on ``day``: canceled, unavailable, unpaid or late.
+
+    ``unpaid`` has the ids of unpaid orders.  An order is late if it came after
+    the promised day, or has not come although that day is over.  An order
+    that was given up has no other problem.
+    """
+    promised = F.col("order_estimated_delivery_ts").cast("date")
+    arrived = F.col("order_delivered_customer_ts").cast("date")
+    late = F.when(arrived.isNotNull(), arrived > promised).otherwise(
+        (F.col("order_status") != "delivered") & (promised < F.lit(day).cast("date")))
+    given_up = F.col("order_status").isin("canceled", "unavailable")
+    problems = F.when(given_up, F.array("order_status")).otherwise(F.array_compact(F.array(
+        F.when(F.col("is_unpaid"), "unpaid"), F.when(late, "late"))))
+    marked = purchases.distinct().join(
+        unpaid.select("order_id", F.lit(True).alias("is_unpaid")).distinct(), "order_id", "left")
+    return marked.select("order_id", "customer_id", F.explode(problems).alias("problem"), "order_status", "order_purchase_ts")
+
+
+def tier_order_problems(problems: DataFrame, shoppers: DataFrame, labelled_persons: DataFrame,
+                        tier: str = "Tier 1") -> DataFrame:
+    """The troubled orders of all accounts of the persons of ``tier``."""
+    persons = labelled_persons.where(F.col(PERSON).isNotNull() & (F.col("name") == tier)).select(PERSON)
+    accounts = shoppers.select("customer_id", PERSON).distinct().join(persons, PERSON, "left_semi")
+    return problems.join(accounts, "customer_id").select(
+        "order_id", "problem", PERSON, "order_status", "order_purchase_ts")
+
+
 def tier_transitions(old_rows: DataFrame, new_rows: DataFrame, old_k: int = 3, new_k: int = 3) -> DataFrame:
     """Persons whose tier differs between two labelled fact tables, with both tier names.
 

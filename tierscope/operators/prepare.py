@@ -151,26 +151,35 @@ def counted_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
 
 
-def counted_joined_rows(purchases: DataFrame, shoppers: DataFrame, payments: DataFrame) -> DataFrame:
+def counted_joined_rows(purchases: DataFrame, shoppers: DataFrame, payments: DataFrame,
+                        columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Distinct joined rows with ``copies``: how often each occurs in the joined rows.
 
     A joined row occurs (order copies) x (account copies) x (payment copies)
     times, so counting the extracts is enough; the repeats themselves are
-    never materialised.
+    never materialised.  With ``columns``, only those and the keys of the
+    extracts are read and shuffled (see ``EXTRACT_KEYS``).
     """
+    joined, nulls = JOINED_COLUMNS, _null_payment_columns()
+    if columns is not None:
+        need = {*columns, *(k for key in EXTRACT_KEYS.values() for k in key)}
+        purchases, shoppers, payments = (
+            df.select(*[c for c in df.columns if c in need]) for df in (purchases, shoppers, payments))
+        joined = [c for c in JOINED_COLUMNS if c in need]
+        nulls = [n for n, c in zip(nulls, PAYMENT_COLUMNS) if c in need]
+    order_columns = [c for c in joined if c not in PAYMENT_COLUMNS]
     o = counted_rows(purchases, "_o")
     a = counted_rows(shoppers, "_a")
     p = counted_rows(payments, "_p")
-    with_accounts = o.join(a, on="customer_id", how="left").select(
-        *PURCHASE_COLUMNS, *SHOPPER_COLUMNS, "_o", "_a")
-    paid = with_accounts.join(p, on="order_id", how="inner").select(*JOINED_COLUMNS, "_o", "_a", "_p")
+    with_accounts = o.join(a, on="customer_id", how="left").select(*order_columns, "_o", "_a")
+    paid = with_accounts.join(p, on="order_id", how="inner").select(*joined, "_o", "_a", "_p")
     paid_ids = payments.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     unpaid = with_accounts.join(paid_ids, on="order_id", how="left_anti").select(
-        *PURCHASE_COLUMNS, *SHOPPER_COLUMNS, *_null_payment_columns(), "_o", "_a",
+        *order_columns, *nulls, "_o", "_a",
         F.lit(None).cast("long").alias("_p"))
     rows = paid.unionByName(unpaid)
     copies = F.col("_o") * F.coalesce(F.col("_a"), F.lit(1)) * F.coalesce(F.col("_p"), F.lit(1))
-    return rows.select(*JOINED_COLUMNS, copies.cast("long").alias("copies"))
+    return rows.select(*joined, copies.cast("long").alias("copies"))
 
 
 def expand_copies(df: DataFrame, copies: str = "copies",
@@ -200,11 +209,11 @@ def cleaning_rejects(counted: DataFrame) -> DataFrame:
     ``incomplete``.  Joined rows = base rows + rejects.
     """
     keep = ["order_id", "customer_id", "payment_seq", "payment_value"]
-    dups = counted.where(F.col("copies") > 1).select(
-        *keep, F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("copies"))
-    incomplete = counted.where(~complete(counted)).select(
-        *keep, F.lit("incomplete").alias("reason"), F.lit(1).cast("long").alias("copies"))
-    return expand_copies(dups.unionByName(incomplete))
+    reasons = F.array(
+        F.struct(F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("copies")),
+        F.struct(F.lit("incomplete").alias("reason"), F.when(complete(counted), 0).otherwise(1).cast("long").alias("copies")))
+    removed = counted.select(*keep, F.inline(F.filter(reasons, lambda r: r.copies > 0)))
+    return expand_copies(removed)
 
 
 def stage_counts(counted: DataFrame) -> DataFrame:

@@ -399,3 +399,26 @@ SELECT b.customer_unique_id, b.customer_id, b.order_id, b.order_purchase_ts
 FROM base b JOIN labelled l ON b.customer_unique_id = l.person
 WHERE l.name = 'Tier 3' AND l.n = 1
 """
+
+TIER1_ORDER_PROBLEMS = SEGMENTED + """,
+top_orders AS (
+  SELECT DISTINCT o.*, a.customer_unique_id,
+         NOT EXISTS (SELECT 1 FROM payments p
+                     WHERE p.order_id = o.order_id AND p.payment_value IS NOT NULL) AS unpaid
+  FROM purchases o JOIN shoppers a ON o.customer_id = a.customer_id
+  JOIN labelled l ON a.customer_unique_id = l.person
+  WHERE l.name = 'Tier 1'
+),
+problems AS (
+  SELECT *, order_status AS problem FROM top_orders WHERE order_status IN ('canceled', 'unavailable')
+  UNION ALL
+  SELECT *, 'unpaid' FROM top_orders WHERE unpaid AND order_status NOT IN ('canceled', 'unavailable')
+  UNION ALL
+  SELECT *, 'late' FROM top_orders
+  WHERE order_status NOT IN ('canceled', 'unavailable')
+    AND (CAST(order_delivered_customer_ts AS DATE) > CAST(order_estimated_delivery_ts AS DATE)
+         OR order_delivered_customer_ts IS NULL AND order_status <> 'delivered'
+            AND CAST(order_estimated_delivery_ts AS DATE) < DATE '2025-01-01')
+)
+SELECT order_id, problem, customer_unique_id, order_status, order_purchase_ts FROM problems
+"""

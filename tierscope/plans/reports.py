@@ -112,14 +112,15 @@ def drop_incomplete(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every joined row cleaning removes, with reason ``duplicate`` or ``incomplete``."""
     ex = extracts(spark, source_dir)
-    counted = prepare.counted_joined_rows(ex.purchases, ex.shoppers, ex.payments)
+    counted = prepare.counted_joined_rows(ex.purchases, ex.shoppers, ex.payments, ["payment_value"])
     return prepare.cleaning_rejects(counted)
 
 
 def build_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts after the joins, after deduplication, after cleaning; unknown-person rows; persons."""
     ex = extracts(spark, source_dir)
-    return prepare.stage_counts(prepare.counted_joined_rows(ex.purchases, ex.shoppers, ex.payments))
+    return prepare.stage_counts(prepare.counted_joined_rows(
+        ex.purchases, ex.shoppers, ex.payments, [PERSON, "payment_value"]))
 
 
 def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,6 +347,13 @@ def first_time_buyer_followup(spark: SparkSession, source_dir: str) -> DataFrame
     return insights.first_time_buyers(rows, metrics.label_persons(persons, segments))
 
 
+def tier1_order_problems(spark: SparkSession, source_dir: str, day: str = "2025-01-01") -> DataFrame:
+    """Canceled, unavailable, unpaid and late orders of top-tier persons, as seen on ``day``."""
+    ex = extracts(spark, source_dir)
+    problems = insights.order_problems(ex.purchases, audit.unpaid_orders(ex.purchases, ex.payments), day)
+    return insights.tier_order_problems(problems, ex.shoppers, labelled_persons(spark, source_dir))
+
+
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: the three totals plus the tier revenue and loyalty lists."""
     _, persons, segments = segmented(spark, source_dir)

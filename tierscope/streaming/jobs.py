@@ -10,31 +10,27 @@ so rows are neither lost nor counted twice.
   aggregates in the state store and write a fresh snapshot of the (small)
   result after every batch.
 * :func:`start_customer_features_upsert` keeps per-person totals in the state
-  store and, after each batch, writes the rows of the persons that batch
-  touched into the batch's own folder; the table is the newest row per person.
-  Replaying a batch rewrites the same rows, so it changes nothing.
-* :func:`start_loyalty_split` tracks each person's transaction count in
-  ``applyInPandasWithState`` and emits status changes (+1 / -1), which a
-  running sum turns into the current split.
+  store and puts the persons of each batch in place of their stored rows.
+  Replaying a batch writes the same rows, so it changes nothing.
+* :func:`start_loyalty_split` keeps the same table; the split is counted from it.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tierscope.functions.labels import ONE_TIME, RECURRING
+from tierscope.operators.metrics import loyalty_split
+from tierscope.sources.parts import read_parts, replace_rows
 from tierscope.sources.store import open_table, write_table
 
 PERSON = "customer_unique_id"
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+# Parts of a table of persons; an update rewrites the parts of the persons it has.
+TABLE_PARTS = 64
 
 
 def _writer(df: DataFrame, checkpoint: str, mode: str, name: str | None):
@@ -113,19 +109,21 @@ def start_kpi_totals(base_stream: DataFrame, table_path: str, checkpoint: str,
                      state_partitions: int | None = None) -> StreamingQuery:
     """Running revenue, distinct persons and distinct orders.
 
-    Distinct counts are kept as deduplication state on the order id and on
-    the person id; each first sighting adds one to a running count.
+    Each payment becomes one entry for itself, its order and its person; the
+    first sighting of an entry counts.  Payments that agree on order and
+    number are copies of one another.
     """
-    zero = F.lit(0).cast("decimal(38,2)")
-    revenue = base_stream.select(F.lit("revenue").alias("metric"),
-                                 F.col("payment_value").cast("decimal(38,2)").alias("amount"),
-                                 F.lit(0).cast("long").alias("n"))
-    orders = base_stream.select("order_id").dropDuplicates().select(
-        F.lit("orders").alias("metric"), zero.alias("amount"), F.lit(1).cast("long").alias("n"))
-    persons = base_stream.where(F.col(PERSON).isNotNull()).select(PERSON).dropDuplicates().select(
-        F.lit("persons").alias("metric"), zero.alias("amount"), F.lit(1).cast("long").alias("n"))
-    running = revenue.unionByName(orders).unionByName(persons).groupBy("metric").agg(
-        F.sum("amount").alias("amount"), F.sum("n").alias("n"))
+    nothing = F.lit(0).cast("decimal(18,2)")
+
+    def entry(metric: str, key: Column, amount: Column) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), key.alias("key"), amount.alias("amount"))
+
+    entries = base_stream.select(F.inline(F.array(
+        entry("revenue", F.concat_ws("/", "order_id", "payment_seq"), F.col("payment_value")),
+        entry("orders", F.col("order_id"), nothing),
+        entry("persons", F.col(PERSON), nothing)))).where(F.col("key").isNotNull())
+    running = entries.dropDuplicates(["metric", "key"]).groupBy("metric").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
     w = _writer(running, checkpoint, "complete", name).foreachBatch(_snapshot_sink(table_path))
     return _start(w, base_stream, trigger, state_partitions)
 
@@ -147,72 +145,38 @@ def read_kpi_totals(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_customer_features_upsert(base_stream: DataFrame, table_path: str, checkpoint: str,
                                    trigger: dict | None = None, name: str | None = None,
-                                   state_partitions: int | None = None) -> StreamingQuery:
-    """Keep one row per person current by upserting the persons each batch touches."""
+                                   state_partitions: int | None = None,
+                                   table_parts: int = TABLE_PARTS) -> StreamingQuery:
+    """Keep one row per person current: the persons of a batch replace their stored rows.
+
+    Running totals are added up before the shuffle, so a person with very
+    many payments is no burden.  ``table_parts`` is fixed at the first start.
+    """
     running = base_stream.where(F.col(PERSON).isNotNull()).groupBy(PERSON).agg(
         F.count(F.lit(1)).alias("total_transaction_customer"),
         F.sum("payment_value").alias("total_payment_customer"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{table_path.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(folder)
+        replace_rows(batch, table_path, PERSON, table_parts)
 
     w = _writer(running, checkpoint, "update", name).foreachBatch(upsert)
     return _start(w, base_stream, trigger, state_partitions)
 
 
 def read_customer_features(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current features: each person's row from the newest batch that touched them."""
-    log = spark.read.parquet(table_path)
-    latest = log.groupBy(PERSON).agg(F.max_by(
-        F.struct("total_transaction_customer", "total_payment_customer"), "batch_id").alias("f"))
-    return latest.select(PERSON, "f.total_transaction_customer", "f.total_payment_customer")
+    """Current features, one row per person."""
+    return read_parts(spark, table_path).select(PERSON, "total_transaction_customer", "total_payment_customer")
 
 
 # --- loyalty split ----------------------------------------------------------------------
 
-def loyalty_transitions_fn(one_time: str = ONE_TIME, recurring: str = RECURRING):
-    """The per-person state function for :func:`start_loyalty_split`.
-
-    It is built as a closure over plain values so that it is shipped to the
-    Python workers whole, with no import of this package needed there.
-    """
-
-    def transitions(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-        # Count the person's new rows and emit how their status changed (+1 / -1).
-        before = int(state.get[0]) if state.exists else 0
-        after = before + sum(len(b) for b in batches)
-        state.update((after,))
-
-        def status(count: int) -> str | None:
-            if count <= 0:
-                return None
-            return one_time if count == 1 else recurring
-
-        old, new = status(before), status(after)
-        rows = []
-        if old != new:
-            if old is not None:
-                rows.append((old, -1))
-            rows.append((new, 1))
-        yield pd.DataFrame(rows, columns=["status", "delta"]).astype({"status": "object", "delta": "int64"})
-
-    return transitions
-
-
 def start_loyalty_split(base_stream: DataFrame, table_path: str, checkpoint: str,
                         trigger: dict | None = None, name: str | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
-    """Running One-time / Recurring counts; a person moves when their count passes 1."""
-    changes = base_stream.where(F.col(PERSON).isNotNull()).select(PERSON).groupBy(PERSON).applyInPandasWithState(
-        loyalty_transitions_fn(), "status STRING, delta LONG", "n LONG", "append", GroupStateTimeout.NoTimeout)
-    running = changes.groupBy("status").agg(F.sum("delta").alias("count"))
-    w = _writer(running, checkpoint, "complete", name).foreachBatch(_snapshot_sink(table_path))
-    return _start(w, base_stream, trigger, state_partitions)
+    """Keep the table of persons current from which the One-time / Recurring split is counted."""
+    return start_customer_features_upsert(base_stream, table_path, checkpoint, trigger, name, state_partitions)
 
 
 def read_loyalty_split(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest loyalty split; statuses no person holds any more are left out."""
-    return open_table(spark, table_path).where(F.col("count") > 0).select(
-        "status", F.col("count").cast("long").alias("count"))
+    """The current split; a status that no person holds has no row."""
+    return loyalty_split(read_customer_features(spark, table_path))
