@@ -93,6 +93,19 @@ def person_totals(base: DataFrame) -> DataFrame:
         F.sum("payment_value").alias("total_payment_customer"))
 
 
+def person_state_totals(base: DataFrame) -> DataFrame:
+    """Base rows (``payments``) and exact spend (``payment_value``) per person id and state."""
+    return base.groupBy(PERSON, "customer_state").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("payment_value"))
+
+
+def persons_over_states(totals: DataFrame) -> DataFrame:
+    """The table of :func:`person_totals`, added up from :func:`person_state_totals`."""
+    return totals.groupBy(PERSON).agg(
+        F.sum("payments").alias("total_transaction_customer"),
+        F.sum("payment_value").cast("decimal(28,2)").alias("total_payment_customer"))
+
+
 def person_accounts(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per person in the account extract: accounts, ordering accounts and orders.
 

@@ -373,11 +373,12 @@ def localize_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def insight_figures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tier 3 one-time share, the leading macro region and its share, Tier 1 shares."""
-    rows, persons, segments = segmented(spark, source_dir, "customer_state", *PERSON_COLUMNS)
-    labelled = metrics.label_persons(persons, segments)
+    totals = checkpointed(features.person_state_totals(base(spark, source_dir, "customer_state", *PERSON_COLUMNS)))
+    persons = checkpointed(features.persons_over_states(totals))
+    labelled = metrics.label_persons(persons, fitted_segments(persons))
     groups = read_table(spark, source_dir, "state_groups")
     return insights.insight_figures(insights.tier_loyalty_share(labelled),
-                                    insights.macro_region_share(rows, groups),
+                                    insights.macro_region_share(totals, groups),
                                     insights.tier_impact(labelled))
 
 
