@@ -24,6 +24,8 @@ from tierscope.operators.kmeans import Segments
 
 PERSON = "customer_unique_id"
 SAMPLE_SIZE = 5000
+# Tasks that merge the first rows of all others.
+MERGE_TASKS = 32
 
 
 # --- totals -----------------------------------------------------------------
@@ -204,21 +206,33 @@ def localize_labels(tiers: DataFrame, loyalty: DataFrame) -> DataFrame:
 
 # --- scatter sample -----------------------------------------------------------
 
+def top_rows(rows: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows by ``order``, found in two steps.
+
+    Each task keeps its own first ``n``; a fixed number of tasks share what is
+    left and keep ``n`` each.  So the last task's input does not grow with the
+    number of tasks.
+    """
+    # The low 33 bits number the rows within a task.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    kept = rows.sortWithinPartitions(*order).withColumn("_place", place).where(F.col("_place") < n).drop("_place")
+    return kept.repartition(MERGE_TASKS, *order).orderBy(*order).limit(n)
+
+
 def first_rows(base: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
     """The first ``n`` base rows of known persons by (order_id, payment_seq)."""
     known = base.where(F.col(PERSON).isNotNull()).select(PERSON, "order_id", "payment_seq")
-    return known.orderBy("order_id", "payment_seq").limit(n)
+    return top_rows(known, ["order_id", "payment_seq"], n)
 
 
 def random_rows(base: DataFrame, n: int = SAMPLE_SIZE, seed: int | None = 42) -> DataFrame:
     """``n`` base rows of known persons drawn uniformly without replacement.
 
-    Every row gets a uniform random key and the ``n`` least keys are kept: a
-    top-n per task, then a merge of at most n rows per task.
+    Every row gets a uniform random key and the ``n`` least keys are kept.
     """
     known = base.where(F.col(PERSON).isNotNull()).select(PERSON, "order_id", "payment_seq")
     key = F.rand(seed) if seed is not None else F.rand()
-    return known.withColumn("_key", key).orderBy("_key").limit(n).drop("_key")
+    return top_rows(known.withColumn("_key", key), ["_key"], n).drop("_key")
 
 
 def sample_points(rows: DataFrame, persons: DataFrame, segments: Segments | None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.operators.metrics import kpi_summary
+from tierscope.operators.metrics import kpi_summary, top_rows
 from tierscope.sources.records import to_json_document, to_json_records
 from tierscope.sources.store import open_base
 
@@ -44,13 +44,11 @@ GROUP BY customer_state
 """
 
 SCATTER_SQL = """
-SELECT total_transaction_customer,
+SELECT order_id, payment_seq, total_transaction_customer,
        CAST(total_payment_customer AS DOUBLE) AS total_payment_customer,
        cluster
 FROM analytics_base
 WHERE customer_unique_id IS NOT NULL
-ORDER BY order_id, payment_seq
-LIMIT {n}
 """
 
 
@@ -77,7 +75,7 @@ def geospatial_records(spark: SparkSession, table_path: str) -> DataFrame:
 def scatter_records(spark: SparkSession, table_path: str, n: int = 5000) -> DataFrame:
     """The scatter sample as JSON records."""
     open_base(spark, table_path)
-    return to_json_records(spark.sql(SCATTER_SQL.format(n=int(n))))
+    return to_json_records(top_rows(spark.sql(SCATTER_SQL), ["order_id", "payment_seq"], n).drop("order_id", "payment_seq"))
 
 
 def elbow_document(spark: SparkSession, elbow: list[tuple[int, float]]) -> DataFrame:

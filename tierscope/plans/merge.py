@@ -5,11 +5,14 @@ are merged in by key ``(order_id, payment_seq)``: a key already stored is
 left as it is, a new key is inserted, and repeats add nothing.  Only the
 persons the new rows touch get their features recomputed; their rows are
 read back from the table by a semi-join on the touched persons, so the
-aggregation shuffles only those rows.  Parquet has no in-place update, so
-the merged table is written as a new version (see
-:mod:`tierscope.sources.store`); running the same merge again inserts
+aggregation shuffles only those rows.  Running the same merge again inserts
 nothing and leaves the same rows.
 
+A fact table stored in parts by person (:func:`store_facts`) keeps all parts
+that no new row falls into (:func:`merge_into_parts`).  A fact table stored as
+one piece, as the build leaves it, is written anew
+(:func:`merge_late_payments`).
+
 If the table labels its rows with segments, touched persons are labelled anew
 by the centroids that the build stored beside it.
 """
@@ -23,14 +26,27 @@ from tierscope.operators.features import customer_features
 from tierscope.operators.kmeans import nearest
 from tierscope.schemas import FEATURE_COLUMNS, JOINED_COLUMNS
 from tierscope.session import checkpointed
+from tierscope.sources.parts import PART, part_of, read_parts, write_parts
 from tierscope.sources.store import open_table, write_table
 
 KEY = ["order_id", "payment_seq"]
 PERSON = "customer_unique_id"
+# Parts of a stored fact table.  More parts leave more of it in place; fewer make larger files.
+FACT_PARTS = 256
+
+
+def new_rows(stored: DataFrame, new_base: DataFrame) -> DataFrame:
+    """The new base rows whose key is not stored yet, each once.
+
+    A delivery is small beside the table, so the stored keys are first cut to those it names.
+    """
+    delivered = new_base.select(*JOINED_COLUMNS).dropDuplicates(KEY)
+    known = stored.select(*KEY).join(delivered.select(*KEY), on=KEY, how="left_semi")
+    return checkpointed(delivered.join(known, on=KEY, how="left_anti"))
 
 
-def merged_rows(stored: DataFrame, new_base: DataFrame, segments: DataFrame | None = None) -> DataFrame:
-    """Stored rows plus new base rows whose key is not stored yet (features recomputed).
+def merged_rows(stored: DataFrame, fresh: DataFrame, segments: DataFrame | None = None) -> DataFrame:
+    """Stored rows plus ``fresh`` ones, which are not stored yet, with the features of touched persons recomputed.
 
     ``segments`` has the ``cluster``, ``centroid_count`` and
     ``centroid_spend`` by which rows are labelled; it is needed if ``stored``
@@ -40,8 +56,6 @@ def merged_rows(stored: DataFrame, new_base: DataFrame, segments: DataFrame | No
     if labelled and segments is None:
         raise ValueError("the stored table labels its rows, so the merge needs its segments")
     kept = [*JOINED_COLUMNS, *FEATURE_COLUMNS, *(["cluster"] if labelled else [])]
-    fresh = checkpointed(new_base.select(*JOINED_COLUMNS).dropDuplicates(KEY).join(
-        stored.select(*KEY), on=KEY, how="left_anti"))
     touched = checkpointed(fresh.where(F.col(PERSON).isNotNull()).select(PERSON).distinct())
     touched_rows = stored.select(*JOINED_COLUMNS).join(touched, on=PERSON, how="left_semi").unionByName(
         fresh.where(F.col(PERSON).isNotNull()))
@@ -69,4 +83,25 @@ def merge_late_payments(spark: SparkSession, table_path: str, new_base: DataFram
     ``segments_path`` is the folder of centroids that the build stored.
     """
     segments = open_table(spark, segments_path) if segments_path else None
-    return write_table(merged_rows(open_table(spark, table_path), new_base, segments), table_path)
+    stored = open_table(spark, table_path)
+    return write_table(merged_rows(stored, new_rows(stored, new_base), segments), table_path)
+
+
+def _in_parts(facts: DataFrame, parts: int) -> DataFrame:
+    """Number the part of each row: by person, or by order where the person is unknown."""
+    return facts.withColumn(PART, part_of(F.coalesce(PERSON, "order_id"), parts))
+
+
+def store_facts(facts: DataFrame, table_path: str, parts: int = FACT_PARTS) -> None:
+    """Store a new fact table in parts.  ``parts`` must stay the same for the life of the table."""
+    write_parts(_in_parts(facts, parts), table_path)
+
+
+def merge_into_parts(spark: SparkSession, table_path: str, new_base: DataFrame, parts: int = FACT_PARTS,
+                     segments: DataFrame | None = None) -> None:
+    """Merge new base rows into a fact table stored in parts, rewriting only the parts that they fall into."""
+    fresh = new_rows(read_parts(spark, table_path), new_base)
+    touched = [r[PART] for r in _in_parts(fresh, parts).select(PART).distinct().collect()]  # at most ``parts`` numbers
+    if touched:
+        held = read_parts(spark, table_path, touched)
+        write_parts(_in_parts(merged_rows(held, fresh, segments), parts), table_path)

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.functions.text import stringify
-from tierscope.operators import audit, features, insights, kmeans, metrics, prepare
+from tierscope.operators import audit, features, insights, kmeans, metrics, prepare, repurchase
 from tierscope.operators.kmeans import Segments
-from tierscope.plans import endpoints
+from tierscope.plans import dashboard, endpoints
 from tierscope.plans.build import build_analytics_base as run_build_job
 from tierscope.session import checkpointed, work_folder
 from tierscope.sources.extracts import Extracts, load_extracts, read_table, validate_sources
 from tierscope.sources.records import to_json_records
-from tierscope.sources.store import open_table
+from tierscope.sources.store import open_documents, open_table
 
 PERSON = "customer_unique_id"
 
@@ -347,6 +347,13 @@ def first_time_buyer_followup(spark: SparkSession, source_dir: str) -> DataFrame
     return insights.first_time_buyers(rows, metrics.label_persons(persons, segments))
 
 
+def repurchase_scores(spark: SparkSession, source_dir: str, learn_day: str = "2023-01-01",
+                      score_day: str = "2023-07-01") -> DataFrame:
+    """Each person's chance of buying again in the half year from ``score_day`` on, learned from the one before."""
+    rows = base(spark, source_dir, PERSON, "order_id", "order_purchase_ts", "loaded_ts")
+    return repurchase.repurchase_scores(rows, learn_day, score_day)
+
+
 def tier1_order_problems(spark: SparkSession, source_dir: str, day: str = "2025-01-01") -> DataFrame:
     """Canceled, unavailable, unpaid and late orders of top-tier persons, as seen on ``day``."""
     ex = extracts(spark, source_dir)
@@ -458,3 +465,9 @@ def elbow_endpoint(spark: SparkSession, source_dir: str) -> DataFrame:
     """The elbow curve as one JSON document with parallel k and inertia lists."""
     return endpoints.elbow_document(spark, elbow_rows(spark, source_dir))
 
+
+def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build once, publish every document of the dashboard, and return them as stored."""
+    shapes = read_table(spark, source_dir, "state_shapes")
+    return open_documents(spark, dashboard.publish_dashboard(
+        spark, extracts(spark, source_dir), shapes, work_folder(spark, "dashboard")))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.sources.store import KEPT_VERSIONS, open_table, remove_own_folder, table_versions, write_table
+from tierscope.sources.store import KEPT_VERSIONS, open_table, remove_own_folder, sub_folders, table_versions, write_table
 
 PART = "part"
 # Folders that this process wrote and has not removed, by table.
@@ -28,9 +28,37 @@ def part_folders(spark: SparkSession, path: str) -> dict[int, str]:
     return {r.part: r.folder for r in open_table(spark, path).collect()}  # one row for each part
 
 
-def read_parts(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of the table."""
-    return spark.read.parquet(*part_folders(spark, path).values())
+def read_parts(spark: SparkSession, path: str, numbers: list[int] | None = None) -> DataFrame:
+    """All rows of the table, or those of the parts with these ``numbers``."""
+    places = part_folders(spark, path)
+    wanted = [places[n] for n in (places if numbers is None else numbers) if n in places]
+    if not wanted:
+        return spark.read.parquet(*places.values()).where(F.lit(False))
+    return spark.read.parquet(*wanted)
+
+
+def part_of(key: Column | str, parts: int) -> Column:
+    """The number of the part that holds ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def write_parts(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the whole content of the parts that their column ``part`` names.
+
+    Other parts stay as they are.  A part may hold a key with many rows, so
+    large parts are written by several tasks.
+    """
+    spark = rows.sparkSession
+    places = part_folders(spark, path)
+    folder = f"{path.rstrip('/')}/parts-{uuid.uuid4().hex}"
+    rows.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(folder)
+    written = sub_folders(spark, folder, f"{PART}=")
+    if not written and not places:  # a table without rows still has columns
+        rows.drop(PART).write.parquet(f"{folder}/{PART}=0")
+        written = [f"{PART}=0"]
+    places |= {int(name.split("=")[1]): f"{folder}/{name}" for name in written}
+    write_table(spark.createDataFrame(sorted(places.items()), "part INT, folder STRING").coalesce(1), path)
+    _remove_replaced(spark, path, folder)
 
 
 def replace_rows(rows: DataFrame, path: str, key: str, parts: int) -> None:
@@ -39,24 +67,14 @@ def replace_rows(rows: DataFrame, path: str, key: str, parts: int) -> None:
     ``parts`` must stay the same for the life of a table.
     """
     spark = rows.sparkSession
-    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    part = part_of(key, parts)
     rows = rows.withColumn(PART, part).persist()
     touched = [r.part for r in rows.select(PART).distinct().collect()]  # at most ``parts`` numbers
-    places = part_folders(spark, path)
-    if touched or not places:
-        held = [places[p] for p in touched if p in places]
-        merged = rows
-        if held:
-            kept = spark.read.parquet(*held).join(rows.select(key), key, "left_anti")
-            merged = rows.unionByName(kept.withColumn(PART, part))
-        folder = f"{path.rstrip('/')}/parts-{uuid.uuid4().hex}"
-        if touched:
-            merged.repartition(PART).write.partitionBy(PART).parquet(folder)
-        else:  # a table without rows still has columns
-            merged.drop(PART).write.parquet(f"{folder}/{PART}=0")
-        places |= {p: f"{folder}/{PART}={p}" for p in touched or [0]}
-        write_table(spark.createDataFrame(sorted(places.items()), "part INT, folder STRING").coalesce(1), path)
-        _remove_replaced(spark, path, folder)
+    if not part_folders(spark, path):
+        write_parts(rows, path)
+    elif touched:
+        kept = read_parts(spark, path, touched).join(rows.select(key), key, "left_anti")
+        write_parts(rows.unionByName(kept.withColumn(PART, part)), path)
     rows.unpersist()
 
 

@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version-"
 SUCCESS_MARKER = "_SUCCESS"
@@ -49,13 +50,52 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    _own_versions.add(target)
-    for old in _own_versions.intersection(table_versions(df.sparkSession, path)[:-max(1, keep)]):
-        remove_own_folder(df.sparkSession, old)
+    _keep_newest(df.sparkSession, path, target, keep)
+    return target
+
+
+def _keep_newest(spark: SparkSession, path: str, written: str, keep: int) -> None:
+    _own_versions.add(written)
+    for old in _own_versions.intersection(table_versions(spark, path)[:-max(1, keep)]):
+        remove_own_folder(spark, old)
         _own_versions.discard(old)
+
+
+def write_documents(docs: DataFrame, path: str, keep: int = KEPT_VERSIONS) -> str:
+    """Write each ``(name, document)`` row to its own file ``<name>.json`` in a new version of the set at ``path``.
+
+    The version counts as complete only once all files lie in their places.
+    """
+    spark = docs.sparkSession
+    target = new_version_path(path)
+    staging = f"{target}/_staging"
+    docs.select("name", "document").repartition("name").write.partitionBy("name").text(staging)
+    hpath, fs = _fs(spark, target)
+    child = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for folder in sub_folders(spark, staging, "name="):
+        for part in fs.globStatus(child(f"{staging}/{folder}/part-*")):
+            if not fs.rename(part.getPath(), child(hpath, f"{folder.split('=', 1)[1]}.json")):
+                raise OSError(f"cannot put {folder} into {target}")
+    remove_own_folder(spark, staging)
+    fs.create(child(hpath, SUCCESS_MARKER)).close()
+    _keep_newest(spark, path, target, keep)
     return target
 
 
+def open_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete set of documents at ``path``, as ``(name, document)`` rows."""
+    files = spark.read.text(f"{latest_version(spark, path)}/*.json", wholetext=True)
+    return files.select(F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("name"),
+                        F.regexp_replace("value", r"\n\z", "").alias("document"))
+
+
+def sub_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix``."""
+    hpath, fs = _fs(spark, path)
+    found = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(name for name in found if name.startswith(prefix))
+
+
 def table_versions(spark: SparkSession, path: str) -> list[str]:
     """Paths of the complete versions of the table, oldest first."""
     hpath, fs = _fs(spark, path)
@@ -77,7 +117,12 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 
 def open_table(spark: SparkSession, path: str, earlier: int = 0) -> DataFrame:
-    """Read the newest complete version of the table at ``path``, or one so many versions ``earlier``."""
+    """Read the newest complete version of the table at ``path``, or one so many versions ``earlier``.
+
+    ``path`` may also name one version, for jobs that must not mix two.
+    """
+    if path.rstrip("/").rsplit("/", 1)[-1].startswith(VERSION_PREFIX):
+        return spark.read.parquet(path)
     versions = table_versions(spark, path)
     if len(versions) <= earlier:
         raise FileNotFoundError(f"{path} has {len(versions)} complete versions; {earlier + 1} are needed")
