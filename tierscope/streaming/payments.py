@@ -58,7 +58,8 @@ def snapshot_order_accounts(spark: SparkSession, extracts: Extracts, folder: str
         return spark.read.parquet(folder)
     if not table:
         raise ValueError("a bucketed snapshot needs a table name")
-    (rows.write.mode("errorifexists").bucketBy(int(buckets), "order_id").sortBy("order_id")
+    # Dealt out as the buckets are, so that each bucket is one file.
+    (rows.repartition(int(buckets), "order_id").write.mode("errorifexists").bucketBy(int(buckets), "order_id").sortBy("order_id")
      .option("path", folder).saveAsTable(table))
     return spark.table(table)
 
