@@ -18,6 +18,7 @@ from tierscope.schemas import EXTRACTS, JOINED_COLUMNS
 from tierscope.sources.extracts import Extracts, load_extracts
 from tierscope.sources.store import open_table, table_versions, write_table
 from tierscope.streaming import live
+from tierscope.streaming.payments import first_arrivals
 
 from .frames import same_rows
 
@@ -102,6 +103,22 @@ def test_streams_in_any_order_give_the_base_rows(spark, hand_dir, scratch, leade
     assert ok, why
 
 
+def test_stream_state_holds_keys_and_hashes_not_whole_rows(spark, hand_dir, scratch):
+    streams = [live.read_stream(spark, f"{hand_dir}/{s}.parquet", s) for s in ("shoppers", "purchases", "payments")]
+    paid, accounts = live.start_live_facts(*streams, f"{scratch}/out", f"{scratch}/progress", {"availableNow": True})
+    for query in (paid, accounts):
+        query.awaitTermination()
+    assert not accounts.lastProgress.stateOperators
+    state = spark.read.format("statestore").load(f"{scratch}/progress/{live.PAID_ORDERS}", operatorId=2)
+    assert set(state.select("key.*").columns) == {"order_id", "payment_seq", "row_hash"}
+
+
+def test_only_whole_repeats_count_as_arrived_before(spark):
+    rows = [("a", 1, None), ("a", None, 1), ("a", 1, None), ("a", 1, 1), ("b", None, None), ("b", None, None)]
+    once = first_arrivals(spark.createDataFrame(rows, "id STRING, x INT, y INT"), "id").collect()
+    assert {tuple(r) for r in once} == set(rows) and len(once) == len(set(rows))
+
+
 def test_spellings_of_a_name_have_one_plain_form(spark):
     names = ["São Gajo", " SAO  GAJO\t", "sao gajo", unicodedata.normalize("NFD", "SÃO GAJO"), None, "", "Sant'Ana-d'Oeste"]
     rows = spark.createDataFrame([(n,) for n in names], "name STRING").select(

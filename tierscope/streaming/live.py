@@ -6,8 +6,9 @@ one table; accounts are appended to another.  An account may also come after
 the payment, or never, so readers attach accounts to the paid orders when they
 open the table: a row shows its account as soon as it has arrived.
 
-Repeated rows are dropped on arrival.  State is never dropped for age, so use
-the RocksDB state store on a cluster.
+Repeated orders and payments are dropped on arrival, repeated accounts when the
+table is opened, so accounts need no state.  State is never dropped for age, so
+use the RocksDB state store on a cluster.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierscope.schemas import EXTRACTS, JOINED_COLUMNS
 from tierscope.streaming.jobs import start_fact_append
-from tierscope.streaming.payments import distinct_payments
+from tierscope.streaming.payments import distinct_payments, first_arrivals
 
 PAID_ORDERS = "paid_orders"
 ACCOUNTS = "accounts"
@@ -32,13 +33,13 @@ def read_stream(spark: SparkSession, folder: str, source: str, max_files_per_tri
 
 def start_live_facts(shoppers: DataFrame, purchases: DataFrame, payments: DataFrame, table_path: str, checkpoint: str,
                      trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
-    """Start the two queries that store paid orders and accounts as they arrive, each row once.
+    """Start the two queries that store paid orders, each once, and accounts as they arrive.
 
     Both keep their progress under ``checkpoint`` and go on from there after a stop.
     """
-    orders = purchases.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull()).dropDuplicates()
-    paid = orders.join(distinct_payments(payments), "order_id")
-    accounts = shoppers.where(F.col("customer_id").isNotNull()).dropDuplicates()
+    orders = purchases.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
+    paid = first_arrivals(orders, "order_id").join(distinct_payments(payments), "order_id")
+    accounts = shoppers.where(F.col("customer_id").isNotNull())
     return [start_fact_append(rows, f"{table_path}/{name}", f"{checkpoint}/{name}", trigger, state_partitions=state_partitions)
             for name, rows in ((PAID_ORDERS, paid), (ACCOUNTS, accounts))]
 
@@ -46,4 +47,4 @@ def start_live_facts(shoppers: DataFrame, purchases: DataFrame, payments: DataFr
 def read_live_facts(spark: SparkSession, table_path: str) -> DataFrame:
     """The current fact rows; accounts that have not arrived are null."""
     paid, accounts = (spark.read.parquet(f"{table_path}/{name}") for name in (PAID_ORDERS, ACCOUNTS))
-    return paid.join(accounts, "customer_id", "left").select(*JOINED_COLUMNS)
+    return paid.join(accounts.distinct(), "customer_id", "left").select(*JOINED_COLUMNS)

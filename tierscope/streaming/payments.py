@@ -2,9 +2,9 @@
 
 New payment files are read with the declared schema in arrival order.  Exact
 repeated payment rows are dropped however far apart they arrive: the
-deduplication keeps every distinct payment row it has seen in the state
-store (partitioned by row, so it scales out; use the RocksDB state store
-for large state).  No watermark is used, so late rows are never dropped.
+deduplication keeps the key and a hash of every distinct payment row it has
+seen in the state store (partitioned by row, so it scales out; use the RocksDB
+state store for large state).  No watermark is used, so late rows are never dropped.
 Each distinct, complete payment is then joined to the static orders (with
 their account details): a stream-static inner join, so the static side is
 read once per micro-batch plan and never shuffled with the stream.
@@ -64,10 +64,21 @@ def snapshot_order_accounts(spark: SparkSession, extracts: Extracts, folder: str
     return spark.table(table)
 
 
+def first_arrivals(rows: DataFrame, *key: str) -> DataFrame:
+    """Each distinct row once across the whole stream.
+
+    The state keeps the ``key`` columns and one hash of the whole row instead
+    of the row itself.  Rows that share a key but differ elsewhere all pass.
+    """
+    # The hash skips nulls, so they are told apart by flags.
+    whole = F.xxhash64(*rows.columns, *[F.isnull(c) for c in rows.columns])
+    return rows.withColumn("row_hash", whole).dropDuplicates([*key, "row_hash"]).drop("row_hash")
+
+
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """Complete payment rows, each distinct row once across the whole stream."""
     complete = payments.where(F.col("payment_value").isNotNull() & F.col("order_id").isNotNull())
-    return complete.dropDuplicates()
+    return first_arrivals(complete, "order_id", "payment_seq")
 
 
 def stream_base_rows(payments: DataFrame, orders: DataFrame) -> DataFrame:
