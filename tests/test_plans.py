@@ -7,7 +7,10 @@ import re
 
 import pytest
 
+from tierscope.operators.features import with_features
 from tierscope.plans import reports
+from tierscope.plans.merge import merged_rows
+from tierscope.sources.store import open_table, write_table
 
 
 def plan_text(df) -> str:
@@ -58,3 +61,11 @@ def test_estimated_orders_shuffle_less_than_exact_ones(spark, folder):
     estimated, exact = (plan_text(f(spark, folder)) for f in (reports.approx_total_orders, reports.total_orders))
     assert estimated.count("Exchange hashpartitioning") < exact.count("Exchange hashpartitioning")
     assert not scan_lines(estimated, "shoppers")
+
+
+def test_a_merge_reads_whole_stored_rows_once(spark, folder, scratch):
+    base = reports.drop_incomplete(spark, folder)
+    stored = open_table(spark, write_table(with_features(base), scratch))
+    fresh = spark.createDataFrame(base.limit(3).collect(), base.schema)
+    text = plan_text(merged_rows(stored, fresh))
+    assert len([line for line in text.splitlines() if "FileScan parquet" in line and "order_status#" in line]) == 1

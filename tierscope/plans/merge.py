@@ -3,9 +3,9 @@
 Payments keep landing after a build.  Instead of rebuilding, the new rows
 are merged in by key ``(order_id, payment_seq)``: a key already stored is
 left as it is, a new key is inserted, and repeats add nothing.  Only the
-persons the new rows touch get their features recomputed; their rows are
-read back from the table by a semi-join on the touched persons, so the
-aggregation shuffles only those rows.  Running the same merge again inserts
+persons the new rows touch get their features recomputed; their amounts are
+read back from the table by a semi-join on the touched persons, and the whole
+rows are shuffled once, to meet the new features.  Running the same merge again inserts
 nothing and leaves the same rows.
 
 A fact table stored in parts by person (:func:`store_facts`) keeps all parts
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tierscope.operators.features import customer_features
 from tierscope.operators.kmeans import nearest
-from tierscope.schemas import FEATURE_COLUMNS, JOINED_COLUMNS
+from tierscope.schemas import JOINED_COLUMNS
 from tierscope.session import checkpointed
 from tierscope.sources.parts import PART, part_of, read_parts, write_parts
 from tierscope.sources.store import open_table, write_table
@@ -55,14 +55,11 @@ def merged_rows(stored: DataFrame, fresh: DataFrame, segments: DataFrame | None
     labelled = "cluster" in stored.columns
     if labelled and segments is None:
         raise ValueError("the stored table labels its rows, so the merge needs its segments")
-    kept = [*JOINED_COLUMNS, *FEATURE_COLUMNS, *(["cluster"] if labelled else [])]
+    added = {"total_transaction_customer": "long", "total_payment_customer": "decimal(28,2)", **({"cluster": "int"} if labelled else {})}
     touched = checkpointed(fresh.where(F.col(PERSON).isNotNull()).select(PERSON).distinct())
-    touched_rows = stored.select(*JOINED_COLUMNS).join(touched, on=PERSON, how="left_semi").unionByName(
-        fresh.where(F.col(PERSON).isNotNull()))
-    features = customer_features(touched_rows)
-    unknown = fresh.where(F.col(PERSON).isNull()).select(
-        *JOINED_COLUMNS, F.lit(None).cast("long").alias("total_transaction_customer"),
-        F.lit(None).cast("decimal(28,2)").alias("total_payment_customer"))
+    amounts = stored.select(PERSON, "payment_value").join(touched, on=PERSON, how="left_semi").unionByName(
+        fresh.select(PERSON, "payment_value"))
+    features = customer_features(amounts)
     if labelled:
         centroids = segments.orderBy("cluster").collect()  # one row for each segment
         best = nearest([(c.centroid_count, c.centroid_spend) for c in centroids],
@@ -70,10 +67,12 @@ def merged_rows(stored: DataFrame, fresh: DataFrame, segments: DataFrame | None
                        F.col("total_payment_customer").cast("double")).getField("i")
         names = F.array(*[F.lit(c.cluster) for c in centroids])
         features = features.withColumn("cluster", F.element_at(names, best + 1).cast("int"))
-        unknown = unknown.withColumn("cluster", F.lit(None).cast("int"))
-    untouched = stored.join(touched, on=PERSON, how="left_anti").select(*kept)
-    retouched = touched_rows.join(features, on=PERSON, how="left").select(*kept)
-    return untouched.unionByName(retouched).unionByName(unknown)
+    # Rows meet the new features in one join: those of other persons keep what they have.
+    rows = stored.select(*JOINED_COLUMNS, *added).unionByName(
+        fresh.select(*JOINED_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in added.items()]))
+    renewed = features.select(PERSON, F.struct(*added).alias("renewed"))
+    return rows.join(renewed, on=PERSON, how="left").select(*JOINED_COLUMNS, *[
+        F.when(F.col("renewed").isNotNull(), F.col(f"renewed.{c}")).otherwise(F.col(c)).alias(c) for c in added])
 
 
 def merge_late_payments(spark: SparkSession, table_path: str, new_base: DataFrame,
