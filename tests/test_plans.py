@@ -69,3 +69,9 @@ def test_a_merge_reads_whole_stored_rows_once(spark, folder, scratch):
     fresh = spark.createDataFrame(base.limit(3).collect(), base.schema)
     text = plan_text(merged_rows(stored, fresh))
     assert len([line for line in text.splitlines() if "FileScan parquet" in line and "order_status#" in line]) == 1
+
+
+def test_stored_ids_take_less_room_than_their_text(spark, scratch):
+    ids = spark.range(20_000).selectExpr("md5(CAST(id AS STRING)) AS id")
+    version = write_table(ids.coalesce(1), scratch)
+    assert sum(os.path.getsize(os.path.join(version, f)) for f in os.listdir(version)) < 20_000 * 32 * 0.7

@@ -26,7 +26,7 @@ from tierscope.plans.build import FACT_TABLE, SEGMENTS_TABLE, BuildResult, build
 from tierscope.plans.merge import merge_late_payments
 from tierscope.schemas import PURCHASES
 from tierscope.sources.extracts import Extracts
-from tierscope.sources.store import open_table, write_table
+from tierscope.sources.store import CODEC, open_table, write_table
 
 ORDERS_TABLE = "orders"
 WAITING_TABLE = "waiting_payments"
@@ -45,7 +45,8 @@ def _with_new_orders(spark: SparkSession, folder: str, purchases: DataFrame) ->
     """
     known = spark.read.schema(PURCHASES).parquet(folder)
     purchases.where(F.col("order_id").isNotNull()).distinct().join(
-        known.select("order_id").distinct(), "order_id", "left_anti").select(*known.columns).write.mode("append").parquet(folder)
+        known.select("order_id").distinct(), "order_id", "left_anti").select(*known.columns).write.mode("append").option(
+            "compression", CODEC).parquet(folder)
     return spark.read.schema(PURCHASES).parquet(folder)
 
 
@@ -53,7 +54,8 @@ def build_first_delivery(spark: SparkSession, extracts: Extracts, out_path: str,
     """Build the fact table and keep what later deliveries need beside it."""
     out = out_path.rstrip("/")
     result = build_analytics_base(spark, extracts, out, **options)
-    extracts.purchases.where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").parquet(f"{out}/{ORDERS_TABLE}")
+    extracts.purchases.where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").option(
+        "compression", CODEC).parquet(f"{out}/{ORDERS_TABLE}")
     write_table(_waiting(extracts.payments, extracts.purchases), f"{out}/{WAITING_TABLE}")
     return result
 

@@ -14,7 +14,15 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.sources.store import KEPT_VERSIONS, open_table, remove_own_folder, sub_folders, table_versions, write_table
+from tierscope.sources.store import (
+    CODEC,
+    KEPT_VERSIONS,
+    open_table,
+    remove_own_folder,
+    sub_folders,
+    table_versions,
+    write_table,
+)
 
 PART = "part"
 # Folders that this process wrote and has not removed, by table.
@@ -51,7 +59,7 @@ def write_parts(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     places = part_folders(spark, path)
     folder = f"{path.rstrip('/')}/parts-{uuid.uuid4().hex}"
-    rows.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(folder)
+    rows.hint("rebalance", F.col(PART)).write.option("compression", CODEC).partitionBy(PART).parquet(folder)
     written = sub_folders(spark, folder, f"{PART}=")
     if not written and not places:  # a table without rows still has columns
         rows.drop(PART).write.parquet(f"{folder}/{PART}=0")
