@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.operators.features import customer_features, with_features
+from tierscope.functions.ids import pack_ids, unpack_ids
+from tierscope.operators.features import with_features
 from tierscope.schemas import JOINED_COLUMNS
 from tierscope.session import checkpointed
 from tierscope.sources.store import open_table, write_table
@@ -27,14 +28,14 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         # One hash for each row keeps the wide columns out of the join; it skips nulls, so they are told apart by flags.
         row = F.xxhash64(*JOINED_COLUMNS, *[F.isnull(c) for c in JOINED_COLUMNS])
-        return rows.select(*KEY, row.alias(f"{name}_row"),
-                           F.col("payment_value").alias(f"{name}_value"), F.col("customer_state").alias(f"{name}_state"))
+        return pack_ids(rows.select(*KEY, row.alias(f"{name}_row"),
+                           F.col("payment_value").alias(f"{name}_value"), F.col("customer_state").alias(f"{name}_state")))
 
     both = side(old, "old").join(side(new, "new"), KEY, "full")
     change = (F.when(F.col("old_row").isNull(), "inserted").when(F.col("new_row").isNull(), "deleted")
               .when(F.col("old_row") != F.col("new_row"), "updated"))
-    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
-        *KEY, "change", "old_value", "new_value", "old_state", "new_state")
+    return unpack_ids(both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        *KEY, "change", "old_value", "new_value", "old_state", "new_state"))
 
 
 def correct_fact_table(spark: SparkSession, table_path: str, new_base: DataFrame, changes_path: str) -> None:
@@ -50,4 +51,4 @@ def correct_fact_table(spark: SparkSession, table_path: str, new_base: DataFrame
         raise ValueError("the stored table labels its rows; build it again instead")
     base = checkpointed(new_base)
     write_table(changed_rows(stored, base), changes_path)
-    write_table(with_features(base, customer_features(base)), table_path)
+    write_table(with_features(base), table_path)
