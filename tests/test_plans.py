@@ -7,9 +7,14 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from tierscope.functions.ids import pack_ids, unpack_ids
 from tierscope.operators.features import with_features
+from tierscope.operators.prepare import counted_joined_rows
 from tierscope.plans import reports
-from tierscope.plans.merge import merged_rows
+from tierscope.plans.merge import merged_rows, new_rows
+from tierscope.sources.extracts import load_extracts
 from tierscope.sources.store import open_table, write_table
 
 
@@ -75,3 +80,42 @@ def test_stored_ids_take_less_room_than_their_text(spark, scratch):
     ids = spark.range(20_000).selectExpr("md5(CAST(id AS STRING)) AS id")
     version = write_table(ids.coalesce(1), scratch)
     assert sum(os.path.getsize(os.path.join(version, f)) for f in os.listdir(version)) < 20_000 * 32 * 0.7
+
+
+def test_ids_of_any_form_survive_as_bytes(spark):
+    # Made-up ids: 32 digits, near misses of that form, and texts of other lengths.
+    digits = "0123456789abcdef" * 2
+    ids = [digits, digits.upper(), digits + "\n", digits[1:], digits[:16], digits[:15] + "é", "", "o1", "\0" * 17, None]
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "order_id STRING, n INT")
+    packed = pack_ids(rows)
+    assert [r.order_id for r in unpack_ids(packed).orderBy("n").collect()] == ids
+    found = [r.order_id for r in packed.orderBy("n").collect()]
+    assert len(found[0]) == 16 and len({bytes(b) for b in found if b is not None}) == len(ids) - 1
+
+
+def test_whole_rows_are_shuffled_with_ids_as_bytes(spark, folder):
+    base = reports.drop_incomplete(spark, folder)
+    for rows in (base, with_features(base)):
+        shuffled = re.findall(r"Exchange hashpartitioning\((?:order_id|customer_unique_id)#\d+, ", plan_text(rows))
+        assert shuffled and "unhex(" in plan_text(rows)
+
+
+def test_counted_rows_read_whole_orders_once(spark, folder):
+    ex = load_extracts(spark, folder)
+    text = plan_text(counted_joined_rows(ex.purchases, ex.shoppers, ex.payments))
+    assert len([line for line in scan_lines(text, "purchases") if "order_status#" in line]) == 1
+
+
+def test_a_merge_joins_the_delivered_rows_once(spark, folder, scratch):
+    base = reports.drop_incomplete(spark, folder)
+    stored = open_table(spark, write_table(with_features(base), scratch))
+    delivered = spark.createDataFrame(base.limit(20).collect(), base.schema).coalesce(1)
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(number):
+        made.add(1)
+        return number + 1000
+
+    assert new_rows(stored, delivered.withColumn("payment_seq", counted("payment_seq"))).count() == 20
+    assert made.value == 20

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierscope.functions.ids import pack_ids, unpack_ids
 from tierscope.operators.features import customer_features
 from tierscope.operators.kmeans import nearest
 from tierscope.schemas import JOINED_COLUMNS
@@ -39,10 +40,11 @@ def new_rows(stored: DataFrame, new_base: DataFrame) -> DataFrame:
     """The new base rows whose key is not stored yet, each once.
 
     A delivery is small beside the table, so the stored keys are first cut to those it names.
+    Both joins need its rows, which are joined from the extracts only once.
     """
-    delivered = new_base.select(*JOINED_COLUMNS).dropDuplicates(KEY)
-    known = stored.select(*KEY).join(delivered.select(*KEY), on=KEY, how="left_semi")
-    return checkpointed(delivered.join(known, on=KEY, how="left_anti"))
+    delivered = checkpointed(pack_ids(new_base.select(*JOINED_COLUMNS)).dropDuplicates(KEY))
+    known = pack_ids(stored.select(*KEY)).join(delivered.select(*KEY), on=KEY, how="left_semi")
+    return checkpointed(unpack_ids(delivered.join(known, on=KEY, how="left_anti").select(*JOINED_COLUMNS)))
 
 
 def merged_rows(stored: DataFrame, fresh: DataFrame, segments: DataFrame | None = None) -> DataFrame:
@@ -57,8 +59,8 @@ def merged_rows(stored: DataFrame, fresh: DataFrame, segments: DataFrame | None
         raise ValueError("the stored table labels its rows, so the merge needs its segments")
     added = {"total_transaction_customer": "long", "total_payment_customer": "decimal(28,2)", **({"cluster": "int"} if labelled else {})}
     touched = checkpointed(fresh.where(F.col(PERSON).isNotNull()).select(PERSON).distinct())
-    amounts = stored.select(PERSON, "payment_value").join(touched, on=PERSON, how="left_semi").unionByName(
-        fresh.select(PERSON, "payment_value"))
+    amounts = pack_ids(stored.select(PERSON, "payment_value")).join(pack_ids(touched), on=PERSON, how="left_semi").unionByName(
+        pack_ids(fresh.select(PERSON, "payment_value")))
     features = customer_features(amounts)
     if labelled:
         centroids = segments.orderBy("cluster").collect()  # one row for each segment
@@ -71,8 +73,8 @@ def merged_rows(stored: DataFrame, fresh: DataFrame, segments: DataFrame | None
     rows = stored.select(*JOINED_COLUMNS, *added).unionByName(
         fresh.select(*JOINED_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in added.items()]))
     renewed = features.select(PERSON, F.struct(*added).alias("renewed"))
-    return rows.join(renewed, on=PERSON, how="left").select(*JOINED_COLUMNS, *[
-        F.when(F.col("renewed").isNotNull(), F.col(f"renewed.{c}")).otherwise(F.col(c)).alias(c) for c in added])
+    return unpack_ids(pack_ids(rows).join(renewed, on=PERSON, how="left").select(*JOINED_COLUMNS, *[
+        F.when(F.col("renewed").isNotNull(), F.col(f"renewed.{c}")).otherwise(F.col(c)).alias(c) for c in added]))
 
 
 def merge_late_payments(spark: SparkSession, table_path: str, new_base: DataFrame,

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierscope.functions.ids import pack_ids, unpack_ids
 from tierscope.operators.insights import tier_transitions
 from tierscope.operators.prepare import base_rows
 from tierscope.plans.build import FACT_TABLE, SEGMENTS_TABLE, BuildResult, build_analytics_base
@@ -34,8 +35,10 @@ WAITING_TABLE = "waiting_payments"
 
 def _waiting(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct payments with an amount whose order is not among ``orders``."""
-    usable = payments.where(F.col("payment_value").isNotNull() & F.col("order_id").isNotNull()).distinct()
-    return usable.join(orders.select("order_id").distinct(), "order_id", "left_anti").select(*payments.columns)
+    usable = pack_ids(payments.where(F.col("payment_value").isNotNull() & F.col("order_id").isNotNull()))
+    # Few payments wait, so repeats are removed from those alone.
+    waiting = usable.join(pack_ids(orders.select("order_id")), "order_id", "left_anti").select(*payments.columns)
+    return unpack_ids(waiting.distinct())
 
 
 def _with_new_orders(spark: SparkSession, folder: str, purchases: DataFrame) -> DataFrame:
@@ -44,8 +47,8 @@ def _with_new_orders(spark: SparkSession, folder: str, purchases: DataFrame) ->
     A stop can leave orders stored twice; whoever joins them removes repeats.
     """
     known = spark.read.schema(PURCHASES).parquet(folder)
-    purchases.where(F.col("order_id").isNotNull()).distinct().join(
-        known.select("order_id").distinct(), "order_id", "left_anti").select(*known.columns).write.mode("append").option(
+    unpack_ids(pack_ids(purchases.where(F.col("order_id").isNotNull())).distinct().join(
+        pack_ids(known.select("order_id")), "order_id", "left_anti").select(*known.columns)).write.mode("append").option(
             "compression", CODEC).parquet(folder)
     return spark.read.schema(PURCHASES).parquet(folder)
 
@@ -54,7 +57,7 @@ def build_first_delivery(spark: SparkSession, extracts: Extracts, out_path: str,
     """Build the fact table and keep what later deliveries need beside it."""
     out = out_path.rstrip("/")
     result = build_analytics_base(spark, extracts, out, **options)
-    extracts.purchases.where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").option(
+    unpack_ids(pack_ids(extracts.purchases.where(F.col("order_id").isNotNull())).distinct()).write.mode("overwrite").option(
         "compression", CODEC).parquet(f"{out}/{ORDERS_TABLE}")
     write_table(_waiting(extracts.payments, extracts.purchases), f"{out}/{WAITING_TABLE}")
     return result
