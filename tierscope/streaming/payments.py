@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierscope.functions.ids import pack_ids, unpack_ids
 from tierscope.operators.prepare import join_customers
 from tierscope.schemas import JOINED_COLUMNS, PAYMENTS
 from tierscope.sources.extracts import Extracts
@@ -34,7 +35,7 @@ def read_payment_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def order_accounts(extracts: Extracts) -> DataFrame:
     """Distinct orders with a non-null account id, with their account details."""
     orders = extracts.purchases.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
-    return join_customers(orders.distinct(), extracts.shoppers.distinct())
+    return unpack_ids(join_customers(pack_ids(orders).distinct(), pack_ids(extracts.shoppers).distinct()))
 
 
 def snapshot_order_accounts(spark: SparkSession, extracts: Extracts, folder: str,
