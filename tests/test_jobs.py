@@ -132,6 +132,15 @@ def test_stream_loyalty_split(spark, hand_dir, scratch):
     assert ok, why
 
 
+def test_snapshot_with_the_columns_a_job_needs(spark, hand_dir, scratch):
+    ex = load_extracts(spark, hand_dir)
+    whole = payment_stream.snapshot_order_accounts(spark, ex, f"{scratch}/whole")
+    narrow = payment_stream.snapshot_order_accounts(spark, ex, f"{scratch}/narrow", columns=["customer_unique_id"])
+    assert narrow.columns == ["order_id", "customer_unique_id"]
+    ok, why = same_rows(narrow.collect(), whole.select(*narrow.columns).collect())
+    assert ok, why
+
+
 def test_bucketed_snapshot_is_not_shuffled(spark, hand_dir, scratch):
     source = os.path.join(scratch, "landing")
     os.makedirs(source)

@@ -12,12 +12,13 @@ read once per micro-batch plan and never shuffled with the stream.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.functions.ids import pack_ids, unpack_ids
-from tierscope.operators.prepare import join_customers
-from tierscope.schemas import JOINED_COLUMNS, PAYMENTS
+from tierscope.functions.ids import pack_ids, unpack_ids, unpacked
+from tierscope.schemas import JOINED_COLUMNS, PAYMENTS, PURCHASE_COLUMNS, SHOPPER_COLUMNS
 from tierscope.sources.extracts import Extracts
 
 
@@ -32,14 +33,24 @@ def read_payment_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.load(folder)
 
 
-def order_accounts(extracts: Extracts) -> DataFrame:
-    """Distinct orders with a non-null account id, with their account details."""
+def order_accounts(extracts: Extracts, columns: Collection[str] | None = None) -> DataFrame:
+    """Distinct orders with a non-null account id, with their account details; ids are bytes.
+
+    With ``columns``, only ``order_id`` and those are kept.  Each extract is
+    then cut to its key and to them before repeats are removed (see
+    ``EXTRACT_KEYS``).
+    """
     orders = extracts.purchases.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
-    return unpack_ids(join_customers(pack_ids(orders).distinct(), pack_ids(extracts.shoppers).distinct()))
+    accounts = extracts.shoppers
+    kept = [c for c in (*PURCHASE_COLUMNS, *SHOPPER_COLUMNS) if columns is None or c == "order_id" or c in columns]
+    orders, accounts = (df.select(*[c for c in df.columns if c in kept or c in ("order_id", "customer_id")])
+                        for df in (orders, accounts))
+    return pack_ids(orders).distinct().join(pack_ids(accounts).distinct(), on="customer_id", how="left").select(*kept)
 
 
 def snapshot_order_accounts(spark: SparkSession, extracts: Extracts, folder: str,
-                            buckets: int | None = None, table: str | None = None) -> DataFrame:
+                            buckets: int | None = None, table: str | None = None,
+                            columns: Collection[str] | None = None) -> DataFrame:
     """Write the static side once to ``folder`` and read it back.
 
     Every micro-batch joins against this table instead of re-running the
@@ -52,15 +63,19 @@ def snapshot_order_accounts(spark: SparkSession, extracts: Extracts, folder: str
     ``buckets`` (at least the query's shuffle partitions) and a ``table``
     name: the snapshot is then stored bucketed by ``order_id`` in the session
     catalog, and each batch shuffles only its own rows to meet it.
+
+    A job that needs few order and account columns can name them in
+    ``columns``; the snapshot then holds these and ``order_id``.
     """
-    rows = order_accounts(extracts)
+    rows = order_accounts(extracts, columns)
     if buckets is None:
-        rows.write.mode("errorifexists").parquet(folder)
+        unpack_ids(rows).write.mode("errorifexists").parquet(folder)
         return spark.read.parquet(folder)
     if not table:
         raise ValueError("a bucketed snapshot needs a table name")
     # Dealt out as the buckets are, so that each bucket is one file.
-    (rows.repartition(int(buckets), "order_id").write.mode("errorifexists").bucketBy(int(buckets), "order_id").sortBy("order_id")
+    dealt = unpack_ids(rows.repartition(int(buckets), unpacked("order_id")))
+    (dealt.write.mode("errorifexists").bucketBy(int(buckets), "order_id").sortBy("order_id")
      .option("path", folder).saveAsTable(table))
     return spark.table(table)
 
@@ -83,6 +98,6 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
 
 
 def stream_base_rows(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Base rows as payments arrive: distinct complete payments of known orders."""
+    """Base rows as payments arrive: distinct complete payments of known orders, with the columns that ``orders`` has."""
     joined = distinct_payments(payments).join(orders, on="order_id", how="inner")
-    return joined.select(*JOINED_COLUMNS)
+    return joined.select(*[c for c in JOINED_COLUMNS if c in joined.columns])
