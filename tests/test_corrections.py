@@ -37,6 +37,20 @@ def test_replacing_rows_rewrites_only_their_parts(spark, scratch):
     assert sum(name.startswith("parts-") for name in os.listdir(table)) <= KEPT_VERSIONS + 1
 
 
+def test_an_update_writes_one_file_for_each_part_without_adaptive_execution(spark, scratch):
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in the batches of a stream
+    try:
+        for start in (0, 200):
+            rows = spark.range(start, start + 400, 1, 4).select(F.col("id").cast("string").alias("k"), F.lit(start).alias("v"))
+            replace_rows(rows, f"{scratch}/keyed", "k", 8)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    table = read_parts(spark, f"{scratch}/keyed")
+    assert {int(r.k): r.v for r in table.collect()} == {i: 0 if i < 200 else 200 for i in range(600)}
+    assert len(table.inputFiles()) == 8
+
+
 def test_corrections_are_recorded_and_applied(spark, hand_dir, scratch):
     ex = load_extracts(spark, hand_dir)
     old = base_rows(ex.purchases, ex.shoppers, ex.payments.where("order_id <> 'o1'"))

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierscope.functions.ids import pack_ids, unpack_ids
 from tierscope.sources.store import (
     CODEC,
     KEPT_VERSIONS,
@@ -56,10 +57,15 @@ def write_parts(rows: DataFrame, path: str) -> None:
     Other parts stay as they are.  A part may hold a key with many rows, so
     large parts are written by several tasks.
     """
+    _store(unpack_ids(pack_ids(rows).hint("rebalance", F.col(PART))), path)
+
+
+def _store(rows: DataFrame, path: str) -> None:
+    """Write parts whose rows already lie together, then list where every part now is."""
     spark = rows.sparkSession
     places = part_folders(spark, path)
     folder = f"{path.rstrip('/')}/parts-{uuid.uuid4().hex}"
-    rows.hint("rebalance", F.col(PART)).write.option("compression", CODEC).partitionBy(PART).parquet(folder)
+    rows.write.option("compression", CODEC).partitionBy(PART).parquet(folder)
     written = sub_folders(spark, folder, f"{PART}=")
     if not written and not places:  # a table without rows still has columns
         rows.drop(PART).write.parquet(f"{folder}/{PART}=0")
@@ -72,17 +78,21 @@ def write_parts(rows: DataFrame, path: str) -> None:
 def replace_rows(rows: DataFrame, path: str, key: str, parts: int) -> None:
     """Put ``rows``, one for each value of ``key``, in place of the stored rows with the same keys.
 
-    ``parts`` must stay the same for the life of a table.
+    ``parts`` must stay the same for the life of a table.  New and stored rows
+    are shuffled once, by part: streams run without adaptive execution, where
+    a rebalancing hint does nothing and every task would write to every part.
     """
     spark = rows.sparkSession
     part = part_of(key, parts)
-    rows = rows.withColumn(PART, part).persist()
+    rows = pack_ids(rows.withColumn(PART, part)).persist()
     touched = [r.part for r in rows.select(PART).distinct().collect()]  # at most ``parts`` numbers
     if not part_folders(spark, path):
-        write_parts(rows, path)
+        _store(unpack_ids(rows.repartition(PART)), path)
     elif touched:
-        kept = read_parts(spark, path, touched).join(rows.select(key), key, "left_anti")
-        write_parts(rows.unionByName(kept.withColumn(PART, part)), path)
+        stored = pack_ids(read_parts(spark, path, touched).withColumn(PART, part))
+        both = rows.withColumn("_new", F.lit(1)).unionByName(stored.withColumn("_new", F.lit(0))).repartition(PART)
+        newest = both.groupBy(PART, key).agg(*[F.max_by(c, "_new").alias(c) for c in rows.columns if c not in (PART, key)])
+        _store(unpack_ids(newest.select(*rows.columns)), path)
     rows.unpersist()
 
 
